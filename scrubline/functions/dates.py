@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scrubline.functions.numbers import to_double_plain
-from scrubline.functions.text import strip_ws
+from scrubline.functions.text import bind, strip_ws
 
 # English month names, in calendar order.
 MONTH_NAMES = (
@@ -76,13 +76,17 @@ def _month_number(word: Column) -> Column:
 
 def make_date_or_null(y: Column, m: Column, d: Column) -> Column:
     """Date from integer parts, NULL when the parts do not form a real date."""
-    ok = y.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
-    text = F.concat(
-        F.lpad(y.cast("string"), 4, "0"), F.lit("-"),
-        F.lpad(m.cast("string"), 2, "0"), F.lit("-"),
-        F.lpad(d.cast("string"), 2, "0"),
-    )
-    return F.when(ok, text.try_cast("date"))
+
+    def build(p: Column) -> Column:
+        ok = p["y"].between(1, 9999) & p["m"].between(1, 12) & p["d"].between(1, 31)
+        text = F.concat(
+            F.lpad(p["y"].cast("string"), 4, "0"), F.lit("-"),
+            F.lpad(p["m"].cast("string"), 2, "0"), F.lit("-"),
+            F.lpad(p["d"].cast("string"), 2, "0"),
+        )
+        return F.when(ok, text.try_cast("date"))
+
+    return bind(F.struct(y.alias("y"), m.alias("m"), d.alias("d")), build)
 
 
 def _as_of_date(as_of: _dt.date | str | None) -> _dt.date:
@@ -111,54 +115,66 @@ _TIME = r"(?:(?:\s+|t)[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
 FLEXIBLE_SHAPE = "^" + _FIELD + _SEP + _FIELD + _SEP + _FIELD + _TIME + "$"
 
 
-def _two_digit_year(field: Column, value: Column, as_of: _dt.date) -> Column:
+def _two_digit_year(value: Column, digits: Column, as_of: _dt.date) -> Column:
     """Full year: one- or two-digit years land within 50 years before and 49 after ``as_of``."""
-    digits = F.length(F.regexp_extract(field, r"^([0-9]+)", 1))
     base = as_of.year - 50
     return F.when(digits <= 2, F.lit(base) + F.pmod(value - F.lit(base), F.lit(100))).otherwise(value)
 
 
+def _field_parts(t: Column) -> Column:
+    """The three fields of a flexible date: numbers, their digit counts and month numbers."""
+    fields = [F.regexp_extract(t, FLEXIBLE_SHAPE, i) for i in (1, 2, 3)]
+    parts = []
+    for i, f in enumerate(fields, start=1):
+        digits = F.regexp_extract(f, r"^([0-9]+)", 1)
+        parts += [
+            digits.try_cast("int").alias(f"n{i}"),
+            F.length(digits).alias(f"w{i}"),
+            F.when(f.rlike(r"^[a-z]+$"), _month_number(f)).alias(f"m{i}"),
+        ]
+    return F.struct(*parts)
+
+
 def _flexible_core(t: Column, as_of: _dt.date) -> Column:
     """Month-first parse of lower-cased, trimmed text of three fields."""
-    fields = [F.regexp_extract(t, FLEXIBLE_SHAPE, i) for i in (1, 2, 3)]
-    nums = [F.regexp_extract(f, r"^([0-9]+)", 1).try_cast("int") for f in fields]
-    mons = [F.when(f.rlike(r"^[a-z]+$"), _month_number(f)) for f in fields]
-    f1, f2, f3 = fields
-    n1, n2, n3 = nums
-    m1, m2, _ = mons
-
-    def year(field: Column, value: Column) -> Column:
-        return _two_digit_year(field, value, as_of)
-
-    all_num = n1.isNotNull() & n2.isNotNull() & n3.isNotNull()
-    name_mid = n1.isNotNull() & m2.isNotNull() & n3.isNotNull()
-    name_first = m1.isNotNull() & n2.isNotNull() & n3.isNotNull()
-
-    y = (
-        F.when(all_num & (n1 > 31), year(f1, n1))
-        .when(all_num, year(f3, n3))
-        .when(name_mid & (n1 > 31), year(f1, n1))
-        .when(name_mid, year(f3, n3))
-        .when(name_first & (n2 > 31), year(f2, n2))
-        .when(name_first, year(f3, n3))
-    )
-    m = (
-        F.when(all_num & (n1 > 31), n2)
-        .when(all_num & (n1 > 12), n2)
-        .when(all_num, n1)
-        .when(name_mid, m2)
-        .when(name_first, m1)
-    )
-    d = (
-        F.when(all_num & (n1 > 31), n3)
-        .when(all_num & (n1 > 12), n1)
-        .when(all_num, n2)
-        .when(name_mid & (n1 > 31), n3)
-        .when(name_mid, n1)
-        .when(name_first & (n2 > 31), n3)
-        .when(name_first, n2)
-    )
-    return make_date_or_null(y, m, d)
+
+    def build(p: Column) -> Column:
+        n1, n2, n3 = p["n1"], p["n2"], p["n3"]
+        m1, m2 = p["m1"], p["m2"]
+
+        def year(i: int) -> Column:
+            return _two_digit_year(p[f"n{i}"], p[f"w{i}"], as_of)
+
+        all_num = n1.isNotNull() & n2.isNotNull() & n3.isNotNull()
+        name_mid = n1.isNotNull() & m2.isNotNull() & n3.isNotNull()
+        name_first = m1.isNotNull() & n2.isNotNull() & n3.isNotNull()
+        y = (
+            F.when(all_num & (n1 > 31), year(1))
+            .when(all_num, year(3))
+            .when(name_mid & (n1 > 31), year(1))
+            .when(name_mid, year(3))
+            .when(name_first & (n2 > 31), year(2))
+            .when(name_first, year(3))
+        )
+        m = (
+            F.when(all_num & (n1 > 31), n2)
+            .when(all_num & (n1 > 12), n2)
+            .when(all_num, n1)
+            .when(name_mid, m2)
+            .when(name_first, m1)
+        )
+        d = (
+            F.when(all_num & (n1 > 31), n3)
+            .when(all_num & (n1 > 12), n1)
+            .when(all_num, n2)
+            .when(name_mid & (n1 > 31), n3)
+            .when(name_mid, n1)
+            .when(name_first & (n2 > 31), n3)
+            .when(name_first, n2)
+        )
+        return make_date_or_null(y, m, d)
+
+    return bind(bind(t, _field_parts), build)
 
 
 def parse_date_flexible(c: Column, as_of: _dt.date | str | None = None) -> Column:
@@ -191,36 +207,38 @@ def parse_date_free_text(c: Column, as_of: _dt.date | str | None = None) -> Colu
     ``as_of``).
     """
     day0 = _as_of_date(as_of)
-    t = F.lower(strip_ws(c))
-    without_weekday = F.regexp_replace(F.regexp_replace(t, _WEEKDAY_PREFIX, ""), _DAY_OF, "$1 ")
-    candidate = F.when(t.rlike(_WEEKDAY_PREFIX), without_weekday).otherwise(t)
-    flexible = _flexible_core(candidate, day0)
-
-    compact = make_date_or_null(
-        F.substring(t, 1, 4).try_cast("int"),
-        F.substring(t, 5, 2).try_cast("int"),
-        F.substring(t, 7, 2).try_cast("int"),
-    )
     month_year = r"^(" + _MONTH_WORD + r")[\s,./-]+([0-9]{4})$"
     year_month = r"^([0-9]{4})[\s,./-]+(" + _MONTH_WORD + r")$"
-    by_month_year = make_date_or_null(
-        F.regexp_extract(t, month_year, 2).try_cast("int"),
-        _month_number(F.regexp_extract(t, month_year, 1)),
-        F.lit(day0.day),
-    )
-    by_year_month = make_date_or_null(
-        F.regexp_extract(t, year_month, 1).try_cast("int"),
-        _month_number(F.regexp_extract(t, year_month, 2)),
-        F.lit(day0.day),
-    )
-    year_only = make_date_or_null(t.try_cast("int"), F.lit(day0.month), F.lit(day0.day))
-    return (
-        F.when(flexible.isNotNull(), flexible)
-        .when(t.rlike(r"^[0-9]{8}$"), compact)
-        .when(t.rlike(month_year), by_month_year)
-        .when(t.rlike(year_month), by_year_month)
-        .when(t.rlike(r"^[0-9]{4}$"), year_only)
-    )
+
+    def build(t: Column) -> Column:
+        without_weekday = F.regexp_replace(F.regexp_replace(t, _WEEKDAY_PREFIX, ""), _DAY_OF, "$1 ")
+        candidate = F.when(t.rlike(_WEEKDAY_PREFIX), without_weekday).otherwise(t)
+        compact = make_date_or_null(
+            F.substring(t, 1, 4).try_cast("int"),
+            F.substring(t, 5, 2).try_cast("int"),
+            F.substring(t, 7, 2).try_cast("int"),
+        )
+        by_month_year = make_date_or_null(
+            F.regexp_extract(t, month_year, 2).try_cast("int"),
+            _month_number(F.regexp_extract(t, month_year, 1)),
+            F.lit(day0.day),
+        )
+        by_year_month = make_date_or_null(
+            F.regexp_extract(t, year_month, 1).try_cast("int"),
+            _month_number(F.regexp_extract(t, year_month, 2)),
+            F.lit(day0.day),
+        )
+        year_only = make_date_or_null(t.try_cast("int"), F.lit(day0.month), F.lit(day0.day))
+        return bind(
+            _flexible_core(candidate, day0),
+            lambda flexible: F.when(flexible.isNotNull(), flexible)
+            .when(t.rlike(r"^[0-9]{8}$"), compact)
+            .when(t.rlike(month_year), by_month_year)
+            .when(t.rlike(year_month), by_year_month)
+            .when(t.rlike(r"^[0-9]{4}$"), year_only),
+        )
+
+    return bind(F.lower(strip_ws(c)), build)
 
 
 def parse_dac_dob(c: Column, as_of: _dt.date | str | None = None, free_text: bool = True) -> Column:
@@ -300,13 +318,16 @@ def _format_date(t: Column, regex: str, order: str) -> Column:
 
 def parse_date_formats(c: Column, formats: tuple[tuple[str, str, str], ...] = DAY_FIRST_FORMATS) -> Column:
     """First format that matches the whole text and gives a real date."""
-    return F.coalesce(*[_format_date(c, rx, order) for _, rx, order in formats])
+    return bind(c, lambda t: F.coalesce(*[_format_date(t, rx, order) for _, rx, order in formats]))
 
 
 def fix_century(d: Column, min_year: int = 1930) -> Column:
     """Add 100 years, once, to dates before ``min_year``; NULL if the day does not exist then."""
-    shifted = make_date_or_null(F.year(d) + 100, F.month(d), F.dayofmonth(d))
-    return F.when(F.year(d) < min_year, shifted).otherwise(d)
+    def build(v: Column) -> Column:
+        shifted = make_date_or_null(F.year(v) + 100, F.month(v), F.dayofmonth(v))
+        return F.when(F.year(v) < min_year, shifted).otherwise(v)
+
+    return bind(d, build)
 
 
 def normalise_dob_text(c: Column) -> Column:
@@ -338,12 +359,13 @@ _YEAR_AS_DATE = r"^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[ T].*)?$"
 
 def year_as_date(year_text: Column) -> Column:
     """The year field read as a date: ``2021``, ``2021-09`` and ``2021-09-05`` work."""
-    t = strip_ws(year_text)
+    def build(t: Column) -> Column:
+        def part(i: int) -> Column:
+            return F.coalesce(F.nullif(F.regexp_extract(t, _YEAR_AS_DATE, i), F.lit("")).try_cast("int"), F.lit(1))
 
-    def part(i: int) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(t, _YEAR_AS_DATE, i), F.lit("")).try_cast("int"), F.lit(1))
+        return F.when(t.rlike(_YEAR_AS_DATE), make_date_or_null(part(1), part(2), part(3)))
 
-    return F.when(t.rlike(_YEAR_AS_DATE), make_date_or_null(part(1), part(2), part(3)))
+    return bind(strip_ws(year_text), build)
 
 
 def age_from_date(year_text: Column, dob: Column) -> Column:

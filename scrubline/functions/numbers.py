@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scrubline.functions.text import strip_ws
+from scrubline.functions.text import bind, strip_ws
 
 # A plain decimal number: optional sign, digits with an optional fraction
 # (or a bare leading dot), optional exponent.
@@ -70,11 +70,11 @@ def percent_exclusive(c: Column) -> Column:
     ``0 < x < 1`` is a fraction (times 100), ``1 <= x < 10`` a grade point
     average (times 9.5), anything else is kept; rounded to 2 places.
     """
-    x = extract_number(c)
-    return _round2(
-        F.when((x > 0) & (x < 1), x * 100.0)
-        .when((x >= 1) & (x < 10), x * GPA_FACTOR)
-        .otherwise(x)
+    return bind(
+        extract_number(c),
+        lambda x: _round2(
+            F.when((x > 0) & (x < 1), x * 100.0).when((x >= 1) & (x < 10), x * GPA_FACTOR).otherwise(x)
+        ),
     )
 
 
@@ -84,11 +84,9 @@ def percent_inclusive(c: Column) -> Column:
     ``0 < x <= 1`` is a fraction (times 100), otherwise ``x <= 10`` is a
     grade point average (times 9.5), anything else is kept.
     """
-    x = extract_number(c)
-    return _round2(
-        F.when((x > 0) & (x <= 1), x * 100.0)
-        .when(x <= 10, x * GPA_FACTOR)
-        .otherwise(x)
+    return bind(
+        extract_number(c),
+        lambda x: _round2(F.when((x > 0) & (x <= 1), x * 100.0).when(x <= 10, x * GPA_FACTOR).otherwise(x)),
     )
 
 
@@ -118,7 +116,12 @@ def percent_by_unit(c: Column) -> Column:
 
 def merge_pair(a: Column, b: Column) -> Column:
     """Mean of two scores when both exist, else the one that does."""
-    return F.when(a.isNotNull() & b.isNotNull(), (a + b) / 2.0).otherwise(F.coalesce(a, b))
+    return bind(
+        F.struct(a.cast("double").alias("a"), b.cast("double").alias("b")),
+        lambda p: F.when(p["a"].isNotNull() & p["b"].isNotNull(), (p["a"] + p["b"]) / 2.0).otherwise(
+            F.coalesce(p["a"], p["b"])
+        ),
+    )
 
 
 def merge_scores(a: Column, b: Column, rescale: Callable[[Column], Column]) -> Column:

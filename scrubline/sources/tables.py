@@ -44,3 +44,21 @@ def course_of_key(key):
     return F.when(key.startswith("incoming/dac/"), F.lit("dac")).when(
         key.startswith("incoming/dbda/"), F.lit("dbda")
     )
+
+
+def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None, files_per_batch: int = 1):
+    """Parquet files of ``folder`` (optionally only those matching ``pattern``) as a stream.
+
+    File streams watch a folder; ``pattern`` picks one table's files when
+    several tables share it.  The schema is fixed up front, as streams need.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.parquet(folder)
+
+
+def read_table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1):
+    """Stored table ``name`` of ``base_dir`` read as a stream with its stored schema."""
+    schema = read_table(spark, base_dir, name).schema
+    return read_stream(spark, base_dir, schema, f"{name}.parquet", files_per_batch)
