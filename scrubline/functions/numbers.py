@@ -33,10 +33,13 @@ def to_int_lenient(c: Column) -> Column:
     ``33.7`` gives 33, ``-3.9`` gives -3, ``007`` gives 7 and ``.5`` gives 0;
     other text, NULL and values outside the int range give NULL.
     """
-    t = strip_ws(c)
-    head = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
-    head = F.regexp_replace(head, r"^([+-]?)$", "${1}0")
-    return F.when(t.rlike(PLAIN_DECIMAL), head.try_cast("int"))
+    def build(t: Column) -> Column:
+        sign = F.regexp_extract(t, r"^([+-]?)", 1)
+        digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
+        whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
+        return F.when(t.rlike(PLAIN_DECIMAL), whole.try_cast("int"))
+
+    return bind(strip_ws(c), build)
 
 
 def to_double_plain(c: Column) -> Column:
