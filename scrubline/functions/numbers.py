@@ -33,13 +33,11 @@ def to_int_lenient(c: Column) -> Column:
     ``33.7`` gives 33, ``-3.9`` gives -3, ``007`` gives 7 and ``.5`` gives 0;
     other text, NULL and values outside the int range give NULL.
     """
-    def build(t: Column) -> Column:
-        sign = F.regexp_extract(t, r"^([+-]?)", 1)
-        digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-        whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-        return F.when(t.rlike(PLAIN_DECIMAL), whole.try_cast("int"))
-
-    return bind(strip_ws(c), build)
+    t = strip_ws(c)
+    sign = F.regexp_extract(t, r"^([+-]?)", 1)
+    digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
+    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
+    return F.when(t.rlike(PLAIN_DECIMAL), whole.try_cast("int"))
 
 
 def to_double_plain(c: Column) -> Column:
@@ -73,12 +71,8 @@ def percent_exclusive(c: Column) -> Column:
     ``0 < x < 1`` is a fraction (times 100), ``1 <= x < 10`` a grade point
     average (times 9.5), anything else is kept; rounded to 2 places.
     """
-    return bind(
-        extract_number(c),
-        lambda x: _round2(
-            F.when((x > 0) & (x < 1), x * 100.0).when((x >= 1) & (x < 10), x * GPA_FACTOR).otherwise(x)
-        ),
-    )
+    x = extract_number(c)
+    return _round2(F.when((x > 0) & (x < 1), x * 100.0).when((x >= 1) & (x < 10), x * GPA_FACTOR).otherwise(x))
 
 
 def percent_inclusive(c: Column) -> Column:
@@ -87,10 +81,8 @@ def percent_inclusive(c: Column) -> Column:
     ``0 < x <= 1`` is a fraction (times 100), otherwise ``x <= 10`` is a
     grade point average (times 9.5), anything else is kept.
     """
-    return bind(
-        extract_number(c),
-        lambda x: _round2(F.when((x > 0) & (x <= 1), x * 100.0).when(x <= 10, x * GPA_FACTOR).otherwise(x)),
-    )
+    x = extract_number(c)
+    return _round2(F.when((x > 0) & (x <= 1), x * 100.0).when(x <= 10, x * GPA_FACTOR).otherwise(x))
 
 
 # Unit-aware patterns, tried in order on the raw text.
@@ -118,7 +110,11 @@ def percent_by_unit(c: Column) -> Column:
 
 
 def merge_pair(a: Column, b: Column) -> Column:
-    """Mean of two scores when both exist, else the one that does."""
+    """Mean of two scores when both exist, else the one that does.
+
+    The pair is bound once (see ``bind``): the merged value is rescaled
+    again, which would otherwise copy both inputs' trees many times.
+    """
     return bind(
         F.struct(a.cast("double").alias("a"), b.cast("double").alias("b")),
         lambda p: F.when(p["a"].isNotNull() & p["b"].isNotNull(), (p["a"] + p["b"]) / 2.0).otherwise(

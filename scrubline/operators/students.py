@@ -43,13 +43,19 @@ def latest_per_key(df: DataFrame, keys: list[str], order: tuple[str, ...] = ORDE
     return df.groupBy(*keys).agg(F.max(packed).alias("__w")).select(*keys, "__w.*")
 
 
-def current_records(spark: SparkSession, base: str, course: str) -> DataFrame:
+def current_records(spark: SparkSession, base: str, course: str, columns: list[str] | None = None) -> DataFrame:
     """The current raw record of each (course, PRN), with its upload's ``event_time``.
 
     Lines of uploads missing from the upload log are left out.  Column order:
-    ``course, PRN, event_time, upload_id, line_no`` then the other raw columns.
+    ``course, PRN, event_time, upload_id, line_no`` then the other raw
+    columns, or only ``columns`` of them when given: the winning row travels
+    through the shuffle packed in one struct, which Spark cannot prune, so
+    callers that need few columns say so.
     """
     records = valid_prn_lines(read_records(spark, base, course))
+    if columns is not None:
+        keep = {"PRN", "upload_id", "line_no", *columns}
+        records = records.select(*[F.col(f"`{c}`") for c in records.columns if c in keep])
     uploads = read_uploads(spark, base).select("upload_id", "event_time")
     joined = with_course(records.join(uploads, "upload_id"), course)
     return latest_per_key(joined, ["course", "PRN"])

@@ -36,7 +36,7 @@ def latest_record_per_student(spark: SparkSession, base: str) -> DataFrame:
     """Each student's current line: from the most recently created upload."""
     return _both(
         spark, base,
-        lambda s, b, c: current_records(s, b, c).select("course", "PRN", "upload_id", "line_no", "event_time"),
+        lambda s, b, c: current_records(s, b, c, []).select("course", "PRN", "upload_id", "line_no", "event_time"),
     )
 
 
@@ -87,8 +87,8 @@ def grade_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned project grades per course, with each grade's share of the course."""
     parts = []
     for c in COURSES:
-        cur = current_records(spark, base, c)
         grade_col = "Project_Grade" if c == "dac" else "project_grade"
+        cur = current_records(spark, base, c, [grade_col])
         parts.append(cur.select("course", F.upper(F.trim(cat.clean_grade(F.col(grade_col)))).alias("grade")))
     s = parts[0].unionByName(parts[1])
     g = s.groupBy("course", "grade").agg(F.count(F.lit(1)).alias("students"))
