@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scrubline.functions.numbers import to_double_plain
-from scrubline.functions.text import bind, strip_ws
+from scrubline.functions.text import strip_ws
 
 # English month names, in calendar order.
 MONTH_NAMES = (
@@ -75,18 +75,13 @@ def _month_number(word: Column) -> Column:
 
 
 def make_date_or_null(y: Column, m: Column, d: Column) -> Column:
-    """Date from integer parts, NULL when the parts do not form a real date."""
+    """Date from integer parts, NULL when the parts do not form a real date (year 1 to 9999).
 
-    def build(p: Column) -> Column:
-        ok = p["y"].between(1, 9999) & p["m"].between(1, 12) & p["d"].between(1, 31)
-        text = F.concat(
-            F.lpad(p["y"].cast("string"), 4, "0"), F.lit("-"),
-            F.lpad(p["m"].cast("string"), 2, "0"), F.lit("-"),
-            F.lpad(p["d"].cast("string"), 2, "0"),
-        )
-        return F.when(ok, text.try_cast("date"))
-
-    return bind(F.struct(y.alias("y"), m.alias("m"), d.alias("d")), build)
+    Each part is referenced once, so nesting this in other rules does not
+    multiply expression trees.
+    """
+    ts = F.try_make_timestamp_ntz(F.nullif(y, F.lit(0)), m, d, F.lit(0), F.lit(0), F.lit(0))
+    return ts.cast("date")
 
 
 def _as_of_date(as_of: _dt.date | str | None) -> _dt.date:
@@ -121,60 +116,38 @@ def _two_digit_year(value: Column, digits: Column, as_of: _dt.date) -> Column:
     return F.when(digits <= 2, F.lit(base) + F.pmod(value - F.lit(base), F.lit(100))).otherwise(value)
 
 
-def _field_parts(t: Column) -> Column:
-    """The three fields of a flexible date: numbers, their digit counts and month numbers."""
-    fields = [F.regexp_extract(t, FLEXIBLE_SHAPE, i) for i in (1, 2, 3)]
-    parts = []
-    for i, f in enumerate(fields, start=1):
-        digits = F.regexp_extract(f, r"^([0-9]+)", 1)
-        parts += [
-            digits.try_cast("int").alias(f"n{i}"),
-            F.length(digits).alias(f"w{i}"),
-            F.when(f.rlike(r"^[a-z]+$"), _month_number(f)).alias(f"m{i}"),
-        ]
-    return F.struct(*parts)
-
-
 def _flexible_core(t: Column, as_of: _dt.date) -> Column:
     """Month-first parse of lower-cased, trimmed text of three fields."""
-
-    def build(p: Column) -> Column:
-        n1, n2, n3 = p["n1"], p["n2"], p["n3"]
-        m1, m2 = p["m1"], p["m2"]
-
-        def year(i: int) -> Column:
-            return _two_digit_year(p[f"n{i}"], p[f"w{i}"], as_of)
-
-        all_num = n1.isNotNull() & n2.isNotNull() & n3.isNotNull()
-        name_mid = n1.isNotNull() & m2.isNotNull() & n3.isNotNull()
-        name_first = m1.isNotNull() & n2.isNotNull() & n3.isNotNull()
-        y = (
-            F.when(all_num & (n1 > 31), year(1))
-            .when(all_num, year(3))
-            .when(name_mid & (n1 > 31), year(1))
-            .when(name_mid, year(3))
-            .when(name_first & (n2 > 31), year(2))
-            .when(name_first, year(3))
-        )
-        m = (
-            F.when(all_num & (n1 > 31), n2)
-            .when(all_num & (n1 > 12), n2)
-            .when(all_num, n1)
-            .when(name_mid, m2)
-            .when(name_first, m1)
-        )
-        d = (
-            F.when(all_num & (n1 > 31), n3)
-            .when(all_num & (n1 > 12), n1)
-            .when(all_num, n2)
-            .when(name_mid & (n1 > 31), n3)
-            .when(name_mid, n1)
-            .when(name_first & (n2 > 31), n3)
-            .when(name_first, n2)
-        )
-        return make_date_or_null(y, m, d)
-
-    return bind(bind(t, _field_parts), build)
+    fields = [F.regexp_extract(t, FLEXIBLE_SHAPE, i) for i in (1, 2, 3)]
+    digits = [F.regexp_extract(f, r"^([0-9]+)", 1) for f in fields]
+    n1, n2, n3 = [x.try_cast("int") for x in digits]
+    m1, m2 = [F.when(f.rlike(r"^[a-z]+$"), _month_number(f)) for f in fields[:2]]
+    nums = (n1, n2, n3)
+
+    def year(i: int) -> Column:
+        return _two_digit_year(nums[i - 1], F.length(digits[i - 1]), as_of)
+
+    all_num = n1.isNotNull() & n2.isNotNull() & n3.isNotNull()
+    name_mid = n1.isNotNull() & m2.isNotNull() & n3.isNotNull()
+    name_first = m1.isNotNull() & n2.isNotNull() & n3.isNotNull()
+    # Which field holds the year: 1 (year first), 2 (month, year, day) or 3.
+    year_at = (
+        F.when((all_num | name_mid) & (n1 > 31), 1)
+        .when(name_first & (n2 > 31), 2)
+        .when(all_num | name_mid | name_first, 3)
+    )
+    y = F.when(year_at == 1, year(1)).when(year_at == 2, year(2)).when(year_at == 3, year(3))
+    m = (
+        F.when(all_num & (n1 > 12), n2)
+        .when(all_num, n1)
+        .when(name_mid, m2)
+        .when(name_first, m1)
+    )
+    d = (
+        F.when(year_at == 3, F.when(all_num & (n1 > 12), n1).when(all_num, n2).when(name_mid, n1).otherwise(n2))
+        .when(year_at.isNotNull(), n3)
+    )
+    return make_date_or_null(y, m, d)
 
 
 def parse_date_flexible(c: Column, as_of: _dt.date | str | None = None) -> Column:
@@ -193,7 +166,8 @@ def parse_date_flexible(c: Column, as_of: _dt.date | str | None = None) -> Colum
 
 
 _WEEKDAY_PREFIX = r"^(" + "|".join(WEEKDAY_NAMES) + r")(?:\s*,\s*|\s+)"
-_DAY_OF = r"^([0-9]{1,2}(?:st|nd|rd|th)?)\s+of\s+"
+# A weekday name followed by a day and "of": the three are replaced by the day.
+_WEEKDAY_DAY_OF = _WEEKDAY_PREFIX + r"([0-9]{1,2}(?:st|nd|rd|th)?)\s+of\s+"
 _MONTH_WORD = r"[a-z]+"
 
 
@@ -209,36 +183,31 @@ def parse_date_free_text(c: Column, as_of: _dt.date | str | None = None) -> Colu
     day0 = _as_of_date(as_of)
     month_year = r"^(" + _MONTH_WORD + r")[\s,./-]+([0-9]{4})$"
     year_month = r"^([0-9]{4})[\s,./-]+(" + _MONTH_WORD + r")$"
-
-    def build(t: Column) -> Column:
-        without_weekday = F.regexp_replace(F.regexp_replace(t, _WEEKDAY_PREFIX, ""), _DAY_OF, "$1 ")
-        candidate = F.when(t.rlike(_WEEKDAY_PREFIX), without_weekday).otherwise(t)
-        compact = make_date_or_null(
-            F.substring(t, 1, 4).try_cast("int"),
-            F.substring(t, 5, 2).try_cast("int"),
-            F.substring(t, 7, 2).try_cast("int"),
-        )
-        by_month_year = make_date_or_null(
-            F.regexp_extract(t, month_year, 2).try_cast("int"),
-            _month_number(F.regexp_extract(t, month_year, 1)),
-            F.lit(day0.day),
-        )
-        by_year_month = make_date_or_null(
-            F.regexp_extract(t, year_month, 1).try_cast("int"),
-            _month_number(F.regexp_extract(t, year_month, 2)),
-            F.lit(day0.day),
-        )
-        year_only = make_date_or_null(t.try_cast("int"), F.lit(day0.month), F.lit(day0.day))
-        return bind(
-            _flexible_core(candidate, day0),
-            lambda flexible: F.when(flexible.isNotNull(), flexible)
-            .when(t.rlike(r"^[0-9]{8}$"), compact)
-            .when(t.rlike(month_year), by_month_year)
-            .when(t.rlike(year_month), by_year_month)
-            .when(t.rlike(r"^[0-9]{4}$"), year_only),
-        )
-
-    return bind(F.lower(strip_ws(c)), build)
+    t = F.lower(strip_ws(c))
+    candidate = F.regexp_replace(F.regexp_replace(t, _WEEKDAY_DAY_OF, "$2 "), _WEEKDAY_PREFIX, "")
+    compact = make_date_or_null(
+        F.substring(t, 1, 4).try_cast("int"),
+        F.substring(t, 5, 2).try_cast("int"),
+        F.substring(t, 7, 2).try_cast("int"),
+    )
+    by_month_year = make_date_or_null(
+        F.regexp_extract(t, month_year, 2).try_cast("int"),
+        _month_number(F.regexp_extract(t, month_year, 1)),
+        F.lit(day0.day),
+    )
+    by_year_month = make_date_or_null(
+        F.regexp_extract(t, year_month, 1).try_cast("int"),
+        _month_number(F.regexp_extract(t, year_month, 2)),
+        F.lit(day0.day),
+    )
+    year_only = make_date_or_null(t.try_cast("int"), F.lit(day0.month), F.lit(day0.day))
+    return F.coalesce(
+        _flexible_core(candidate, day0),
+        F.when(t.rlike(r"^[0-9]{8}$"), compact)
+        .when(t.rlike(month_year), by_month_year)
+        .when(t.rlike(year_month), by_year_month)
+        .when(t.rlike(r"^[0-9]{4}$"), year_only),
+    )
 
 
 def parse_dac_dob(c: Column, as_of: _dt.date | str | None = None, free_text: bool = True) -> Column:
@@ -304,6 +273,8 @@ DAY_FIRST_FORMATS: tuple[tuple[str, str, str], ...] = (
 
 
 def _format_date(t: Column, regex: str, order: str) -> Column:
+    # An anchored regex that does not match extracts "", which casts to
+    # NULL, so no separate match test is needed.
     rx = "(?i)" + regex
     parts = {key: F.regexp_extract(t, rx, i) for i, key in enumerate(order, start=1)}
     day = parts["d"].try_cast("int")
@@ -312,22 +283,19 @@ def _format_date(t: Column, regex: str, order: str) -> Column:
         year = parts["Y"].try_cast("int")
     else:
         yy = parts["y"].try_cast("int")
-        year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
-    return F.when(t.rlike(rx), make_date_or_null(year, month, day))
+        year = yy + F.when(yy >= 69, 1900).otherwise(2000)
+    return make_date_or_null(year, month, day)
 
 
 def parse_date_formats(c: Column, formats: tuple[tuple[str, str, str], ...] = DAY_FIRST_FORMATS) -> Column:
     """First format that matches the whole text and gives a real date."""
-    return bind(c, lambda t: F.coalesce(*[_format_date(t, rx, order) for _, rx, order in formats]))
+    return F.coalesce(*[_format_date(c, rx, order) for _, rx, order in formats])
 
 
 def fix_century(d: Column, min_year: int = 1930) -> Column:
     """Add 100 years, once, to dates before ``min_year``; NULL if the day does not exist then."""
-    def build(v: Column) -> Column:
-        shifted = make_date_or_null(F.year(v) + 100, F.month(v), F.dayofmonth(v))
-        return F.when(F.year(v) < min_year, shifted).otherwise(v)
-
-    return bind(d, build)
+    shifted = F.try_make_timestamp_ntz(F.year(d) + 100, F.month(d), F.dayofmonth(d), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(F.year(d) < min_year, shifted.cast("date")).otherwise(d)
 
 
 def normalise_dob_text(c: Column) -> Column:
@@ -359,13 +327,12 @@ _YEAR_AS_DATE = r"^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[ T].*)?$"
 
 def year_as_date(year_text: Column) -> Column:
     """The year field read as a date: ``2021``, ``2021-09`` and ``2021-09-05`` work."""
-    def build(t: Column) -> Column:
-        def part(i: int) -> Column:
-            return F.coalesce(F.nullif(F.regexp_extract(t, _YEAR_AS_DATE, i), F.lit("")).try_cast("int"), F.lit(1))
+    t = strip_ws(year_text)
 
-        return F.when(t.rlike(_YEAR_AS_DATE), make_date_or_null(part(1), part(2), part(3)))
+    def part(i: int) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract(t, _YEAR_AS_DATE, i), F.lit("")).try_cast("int"), F.lit(1))
 
-    return bind(strip_ws(year_text), build)
+    return F.when(t.rlike(_YEAR_AS_DATE), make_date_or_null(part(1), part(2), part(3)))
 
 
 def age_from_date(year_text: Column, dob: Column) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scrubline.functions.text import bind, strip_ws
+from scrubline.functions.text import strip_ws
 
 # A plain decimal number: optional sign, digits with an optional fraction
 # (or a bare leading dot), optional exponent.
@@ -110,17 +110,8 @@ def percent_by_unit(c: Column) -> Column:
 
 
 def merge_pair(a: Column, b: Column) -> Column:
-    """Mean of two scores when both exist, else the one that does.
-
-    The pair is bound once (see ``bind``): the merged value is rescaled
-    again, which would otherwise copy both inputs' trees many times.
-    """
-    return bind(
-        F.struct(a.cast("double").alias("a"), b.cast("double").alias("b")),
-        lambda p: F.when(p["a"].isNotNull() & p["b"].isNotNull(), (p["a"] + p["b"]) / 2.0).otherwise(
-            F.coalesce(p["a"], p["b"])
-        ),
-    )
+    """Mean of two scores when both exist, else the one that does."""
+    return F.coalesce((a + b) / 2.0, a, b)
 
 
 def merge_scores(a: Column, b: Column, rescale: Callable[[Column], Column]) -> Column:

@@ -6,8 +6,6 @@ expressions, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,14 +45,3 @@ def batch_year(c: Column) -> Column:
     """First run of four ASCII digits of a hand-typed year, as an int."""
     return F.regexp_extract(c, r"([0-9]{4})", 1).try_cast("int")
 
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(v)`` where ``v`` is ``value`` computed once per row.
-
-    Column expressions are trees: a helper that uses its input three times
-    copies the input's whole tree three times, and nested helpers multiply
-    the copies until Catalyst spends minutes (or all its memory) planning.
-    Binding the input to a lambda variable keeps the tree linear in the
-    number of steps.  Bind a ``struct`` to share several values at once.
-    """
-    return F.transform(F.array(value), body)[0]

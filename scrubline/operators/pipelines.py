@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from scrubline.functions import categories as cat
 from scrubline.functions import dates
 from scrubline.functions import numbers as num
+from scrubline.functions.text import strip_ws
 from scrubline.operators.columns import matching_columns, require_columns, with_header_names
 
 # Column spellings of the dac course's CSV files, in their usual order.
@@ -107,6 +108,36 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def with_dob(
+    df: DataFrame,
+    course: str,
+    source: str,
+    target: str,
+    as_of: _dt.date | str | None = None,
+    free_text: bool = True,
+) -> DataFrame:
+    """``df`` with ``target`` holding the course's birth date parsed from ``source``.
+
+    The text is normalised in one projection and parsed in the next: Spark
+    keeps a staged value that later steps use many times in its own
+    projection (computed once) instead of copying its expression tree into
+    every use, which would grow the plan past what code generation compiles.
+    """
+    if course == "dac":
+        text = F.lower(strip_ws(dates.patch_values(_c(source))))
+        if free_text:
+            steps = [lambda t: dates.parse_date_free_text(t, as_of)]
+        else:
+            steps = [lambda t: dates.parse_date_flexible(t, as_of)]
+    else:
+        text = dates.normalise_dob_text(_c(source))
+        steps = [dates.parse_date_formats, dates.fix_century]
+    out = df.withColumn(target, text)
+    for step in steps:
+        out = out.withColumn(target, step(_c(target)))
+    return out
+
+
 def clean(
     df: DataFrame,
     profile: Profile,
@@ -124,16 +155,12 @@ def clean(
     require_columns(df, profile.required)
     grade = next(c for c in df.columns if c.lower() == profile.grade_column.lower())
 
-    if profile.name == "dac":
-        dob_expr = dates.parse_dac_dob(_c("dob"), as_of, free_text)
-    else:
-        dob_expr = dates.clean_date(_c("dob"))
-    # Stage the values that are used more than once, so each is computed once.
+    # Stage the values used more than once, so each is computed once.
     staged = df.withColumns({
         _TMP_A: profile.rescale(_c("twelfth_percentage")),
         _TMP_B: profile.rescale(_c("diploma_percentage")),
-        _TMP_DOB: dob_expr,
     })
+    staged = with_dob(staged, profile.name, "dob", _TMP_DOB, as_of, free_text)
 
     ints = set(matching_columns(df, profile.int_contains, profile.int_equals))
     pg = num.to_double_plain(_c("pg_percentage"))

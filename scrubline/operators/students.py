@@ -80,4 +80,4 @@ def cleaned_lines(
     spark: SparkSession, base: str, course: str, as_of: _dt.date | str | None = None
 ) -> DataFrame:
     """Every record line of a course (repeats included) cleaned by its job, with ``course``."""
-    return with_course(clean(read_records(spark, base, course), PROFILES[course], as_of), course)
+    return with_course(clean(read_records(spark, base, course, spread=True), PROFILES[course], as_of), course)

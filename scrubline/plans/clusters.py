@@ -17,9 +17,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scrubline.functions.dates import DEFAULT_AS_OF, clean_date, parse_dac_dob
+from scrubline.functions.dates import DEFAULT_AS_OF
 from scrubline.functions.text import batch_year, company_key, name_key, strip_ws
 from scrubline.operators.components import connected_components
+from scrubline.operators.pipelines import with_dob
 from scrubline.operators.students import current_students, with_course
 from scrubline.sources.tables import COURSES, read_records, read_table
 from scrubline.sources.workspace import new_run_folder, shared_root
@@ -102,13 +103,13 @@ def identity_lines(spark: SparkSession, base: str) -> DataFrame:
     """Distinct record lines of both courses with their usable id, name key and birth date."""
     parts = []
     for c in COURSES:
-        dob = parse_dac_dob(F.col("dob"), AS_OF) if c == "dac" else clean_date(F.col("dob"))
-        df = read_records(spark, base, c).dropDuplicates(["upload_id", "line_no"]).select(
+        df = read_records(spark, base, c, spread=True).dropDuplicates(["upload_id", "line_no"]).select(
             "upload_id", "line_no",
             repaired_prn(F.col("PRN")).alias("pid"),
             name_key(F.col("Name")).alias("nk"),
-            dob.alias("birth"),
+            "dob",
         )
+        df = with_dob(df, c, "dob", "birth", AS_OF).drop("dob")
         parts.append(with_course(df, c))
     return parts[0].unionByName(parts[1]).withColumn("member", F.struct("course", "upload_id", "line_no"))
 

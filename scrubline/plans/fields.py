@@ -16,7 +16,7 @@ from scrubline.functions import categories as cat
 from scrubline.functions import dates
 from scrubline.functions import numbers as num
 from scrubline.operators import columns as ops
-from scrubline.operators.pipelines import DAC, DBDA
+from scrubline.operators.pipelines import DAC, DBDA, with_dob
 from scrubline.sources.tables import read_records
 
 AS_OF = dates.DEFAULT_AS_OF
@@ -145,6 +145,11 @@ def _dob(df: DataFrame, out: str, expr) -> DataFrame:
     return df.select(*KEYS, F.col("dob").alias("raw"), expr.alias(out))
 
 
+def _parsed_dob(df: DataFrame, course: str, out: str = "dob", free_text: bool = True) -> DataFrame:
+    staged = df.select(*KEYS, F.col("dob").alias("raw"))
+    return with_dob(staged, course, "raw", out, AS_OF, free_text)
+
+
 def patch_dob_values(spark: SparkSession, base: str) -> DataFrame:
     """Two known misspelt birth dates fixed by whole-value replacement."""
     return _dob(_dac(spark, base), "dob", dates.patch_values(F.col("dob")))
@@ -152,12 +157,12 @@ def patch_dob_values(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_date_flexible(spark: SparkSession, base: str) -> DataFrame:
     """dac birth dates parsed month first when ambiguous."""
-    return _dob(_dac(spark, base), "dob", dates.parse_date_flexible(dates.patch_values(F.col("dob")), AS_OF))
+    return _parsed_dob(_dac(spark, base), "dac", free_text=False)
 
 
 def parse_date_free_text(spark: SparkSession, base: str) -> DataFrame:
     """dac birth dates, with free-text shapes parsed where the flexible parse fails."""
-    return _dob(_dac(spark, base), "dob", dates.parse_dac_dob(F.col("dob"), AS_OF))
+    return _parsed_dob(_dac(spark, base), "dac")
 
 
 def fix_month_typos(spark: SparkSession, base: str) -> DataFrame:
@@ -188,12 +193,12 @@ def parse_date_formats(spark: SparkSession, base: str) -> DataFrame:
 
 def fix_century(spark: SparkSession, base: str) -> DataFrame:
     """dbda birth dates before 1930 moved forward a century."""
-    return _dob(_dbda(spark, base), "dob", dates.clean_date(F.col("dob")))
+    return _parsed_dob(_dbda(spark, base), "dbda")
 
 
 def clean_date(spark: SparkSession, base: str) -> DataFrame:
     """The whole dbda birth-date repair."""
-    return _dob(_dbda(spark, base), "dob", dates.clean_date(F.col("dob")))
+    return _parsed_dob(_dbda(spark, base), "dbda")
 
 
 def iso_to_date(spark: SparkSession, base: str) -> DataFrame:
@@ -203,11 +208,11 @@ def iso_to_date(spark: SparkSession, base: str) -> DataFrame:
 
 def age_from_number(spark: SparkSession, base: str) -> DataFrame:
     """dac age: the year field as a number minus the birth year."""
-    df = _dac(spark, base).select(*KEYS, "year", dates.parse_dac_dob(F.col("dob"), AS_OF).alias("dob"))
+    df = with_dob(_dac(spark, base).select(*KEYS, "year", "dob"), "dac", "dob", "dob", AS_OF)
     return df.withColumn("Age", dates.age_from_number(F.col("year"), F.col("dob")))
 
 
 def age_from_date(spark: SparkSession, base: str) -> DataFrame:
     """dbda age: the year field as a date, its year minus the birth year."""
-    df = _dbda(spark, base).select(*KEYS, "year", dates.clean_date(F.col("dob")).alias("dob"))
+    df = with_dob(_dbda(spark, base).select(*KEYS, "year", "dob"), "dbda", "dob", "dob")
     return df.withColumn("Age", dates.age_from_date(F.col("year"), F.col("dob")))

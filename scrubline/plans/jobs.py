@@ -31,12 +31,12 @@ AS_OF = DEFAULT_AS_OF
 
 def clean_dac(spark: SparkSession, base: str) -> DataFrame:
     """The dac record table cleaned by the dac pipeline, one row per line."""
-    return pipelines.clean_dac(read_records(spark, base, "dac"), AS_OF)
+    return pipelines.clean_dac(read_records(spark, base, "dac", spread=True), AS_OF)
 
 
 def clean_dbda(spark: SparkSession, base: str) -> DataFrame:
     """The dbda record table cleaned by the dbda pipeline, one row per line."""
-    return pipelines.clean_dbda(read_records(spark, base, "dbda"))
+    return pipelines.clean_dbda(read_records(spark, base, "dbda", spread=True))
 
 
 def schema_report(spark: SparkSession, base: str) -> DataFrame:
@@ -87,7 +87,7 @@ def publish_cleaned_uploads(spark: SparkSession, base: str, out_root: str) -> di
     paths = {"_uploads": manifest}
     for course in COURSES:
         accepted = fates.where(F.col("accepted") & (F.col("course") == course)).select("upload_id")
-        lines = read_records(spark, base, course).dropDuplicates(["upload_id", "line_no"])
+        lines = read_records(spark, base, course, spread=True).dropDuplicates(["upload_id", "line_no"])
         lines = lines.join(accepted, "upload_id", "left_semi")
         cleaned = pipelines.clean(lines, pipelines.PROFILES[course], AS_OF)
         path = os.path.join(out_root, course)
@@ -200,6 +200,6 @@ def upsert_student_master(spark: SparkSession, base: str) -> DataFrame:
     path = os.path.join(new_run_folder(spark, "student_master"), "master")
     uploads = read_uploads(spark, base)
     for course in COURSES:
-        cleaned = pipelines.clean(read_records(spark, base, course), pipelines.PROFILES[course], AS_OF)
+        cleaned = pipelines.clean(read_records(spark, base, course, spread=True), pipelines.PROFILES[course], AS_OF)
         merge_into_master(spark, path, master_rows(cleaned, uploads, course))
     return read_master(spark, path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.functions import categories as cat
-from scrubline.functions.dates import DEFAULT_AS_OF, clean_date, parse_dac_dob
+from scrubline.functions.dates import DEFAULT_AS_OF
 from scrubline.functions.text import batch_year, company_key
 from scrubline.operators.students import (
     cleaned_lines,
@@ -21,7 +21,7 @@ from scrubline.operators.students import (
     current_students,
     with_course,
 )
-from scrubline.operators.pipelines import PROFILES, clean
+from scrubline.operators.pipelines import PROFILES, clean, with_dob
 from scrubline.sources.tables import COURSES, read_records
 
 AS_OF = DEFAULT_AS_OF
@@ -240,8 +240,19 @@ def column_null_profile(spark: SparkSession, base: str) -> DataFrame:
     return _both(spark, base, build)
 
 
-def _dob_parses(course: str, col: str = "raw"):
-    return parse_dac_dob(F.col(col), AS_OF) if course == "dac" else clean_date(F.col(col))
+def _parsed_texts(counts: DataFrame, outs: dict[str, str]) -> DataFrame:
+    """Distinct birth-date texts (``raw``, ``rows``) with each course's parse as a column.
+
+    ``outs`` maps a course to the name of its parse column.  The parses are
+    read back through a grouping on the texts: they are already distinct and
+    partitioned by ``raw``, so this adds no shuffle, and it keeps the
+    optimizer from moving a test of the parsed value below the parse, which
+    would inline the whole parse into the test once per use of the text.
+    """
+    parsed = counts
+    for course, out in outs.items():
+        parsed = with_dob(parsed, course, "raw", out, AS_OF)
+    return parsed.groupBy("raw", "rows").agg(*[F.max(out).alias(out) for out in outs.values()])
 
 
 def dob_parse_failures(spark: SparkSession, base: str) -> DataFrame:
@@ -255,7 +266,8 @@ def dob_parse_failures(spark: SparkSession, base: str) -> DataFrame:
             read_records(s, b, c).where(F.col("dob").isNotNull())
             .groupBy(F.col("dob").alias("raw")).agg(F.count(F.lit(1)).alias("rows"))
         )
-        return with_course(counts.where(_dob_parses(c).isNull()), c)
+        parsed = _parsed_texts(counts, {c: "parsed"})
+        return with_course(parsed.where(F.col("parsed").isNull()).select("raw", "rows"), c)
     return _both(spark, base, build)
 
 
@@ -266,7 +278,7 @@ def profile_date_disagreement(spark: SparkSession, base: str) -> DataFrame:
         texts[0].unionByName(texts[1]).where(F.col("raw").isNotNull())
         .groupBy("raw").agg(F.count(F.lit(1)).alias("rows"))
     )
-    both = counts.select("raw", _dob_parses("dac").alias("dac_date"),
-                         _dob_parses("dbda").alias("dbda_date"), "rows")
+    both = _parsed_texts(counts, {"dac": "dac_date", "dbda": "dbda_date"})
+    both = both.select("raw", "dac_date", "dbda_date", "rows")
     return both.where(~F.col("dac_date").eqNullSafe(F.col("dbda_date")))
 

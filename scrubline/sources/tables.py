@@ -22,19 +22,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-def read_records(spark: SparkSession, base_dir: str, course: str, min_partitions: int | None = None) -> DataFrame:
+def read_records(spark: SparkSession, base_dir: str, course: str, spread: bool = False) -> DataFrame:
     """A course's record lines with columns spelt as in the course's CSV header.
 
-    Cleaning is CPU-bound (regexes per field), so a scan that yields fewer
-    partitions than the cluster has cores (a small table in few row
-    groups) is spread round-robin over ``min_partitions`` (default: the
-    default parallelism).  Large inputs already have more splits than
-    cores and are left as scanned, with no shuffle.
+    Cleaning a whole table is CPU-bound (regexes per field).  With
+    ``spread``, a scan that yields fewer partitions than the cluster has
+    cores (a small table stored in few row groups) is spread round-robin
+    over the default parallelism.  Large inputs already have more splits
+    than cores and are left as scanned, with no shuffle; paths that
+    aggregate first never spread.
     """
     df = read_table(spark, base_dir, f"{course}_records")
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        df = df.repartition(wanted)
+    if spread:
+        wanted = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < wanted:
+            df = df.repartition(wanted)
     return with_header_names(df, PROFILES[course].header)
 
 

@@ -222,3 +222,53 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     csv_overwrite(df, out)
     back = sorted(tuple(r) for r in csv_scan(spark, out).collect())
     assert back == sorted([("a,b", '"q"', None, "line\nbreak"), ("x", None, "y", None)])
+
+
+def _line_by_line_failures(spark, base, course):
+    """Birth-date texts that fail to parse, parsing every line with the plain column rule."""
+    from scrubline.functions.dates import DEFAULT_AS_OF, clean_date, parse_dac_dob
+    from scrubline.sources.tables import read_records
+
+    rule = parse_dac_dob(F.col("dob"), DEFAULT_AS_OF) if course == "dac" else clean_date(F.col("dob"))
+    lines = read_records(spark, base, course).where(F.col("dob").isNotNull())
+    parsed = lines.select(F.col("dob").alias("raw"), rule.alias("d")).collect()
+    counts = {}
+    for r in parsed:
+        if r["d"] is None:
+            counts[r["raw"]] = counts.get(r["raw"], 0) + 1
+    return counts
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_dob_parse_failures_match_line_by_line_parse(spark, data_root, folder):
+    from scrubline.plans.students import dob_parse_failures
+
+    base = os.path.join(data_root, folder)
+    got = {}
+    for r in dob_parse_failures(spark, base).collect():
+        got[(r["course"], r["raw"])] = r["rows"]
+    want = {}
+    for course in ("dac", "dbda"):
+        for raw, n in _line_by_line_failures(spark, base, course).items():
+            want[(course, raw)] = n
+    assert got == want
+
+
+def test_profile_date_disagreement_matches_line_by_line_parse(spark, data_root):
+    from scrubline.functions.dates import DEFAULT_AS_OF, clean_date, parse_dac_dob
+    from scrubline.plans.students import profile_date_disagreement
+    from scrubline.sources.tables import read_records
+
+    base = os.path.join(data_root, "odd")
+    texts = {}
+    for course in ("dac", "dbda"):
+        for r in read_records(spark, base, course).where(F.col("dob").isNotNull()).select("dob").collect():
+            texts[r["dob"]] = texts.get(r["dob"], 0) + 1
+    both = spark.createDataFrame([(t,) for t in texts], "raw string").select(
+        "raw",
+        parse_dac_dob(F.col("raw"), DEFAULT_AS_OF).alias("dac_date"),
+        clean_date(F.col("raw")).alias("dbda_date"),
+    ).collect()
+    want = {r["raw"]: (r["dac_date"], r["dbda_date"], texts[r["raw"]]) for r in both if r["dac_date"] != r["dbda_date"]}
+    got = {r["raw"]: (r["dac_date"], r["dbda_date"], r["rows"]) for r in profile_date_disagreement(spark, base).collect()}
+    assert got == want
