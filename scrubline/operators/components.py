@@ -41,14 +41,16 @@ def connected_components(
     labels = ranks.select("member", F.col("rank").alias("label")).checkpoint()
     for _ in range(max_rounds):
         group_min = links.join(labels, "member").groupBy("grp").agg(F.min("label").alias("label"))
-        offered = links.join(group_min, "grp").select("member", "label")
+        offered = links.join(group_min, "grp").select("member", "label", F.lit(None).alias("old"))
+        # The old label rides along in the same aggregation, so spotting a
+        # change is a scan of the new checkpoint, not another join.
         new = (
-            labels.unionByName(offered)
-            .groupBy("member").agg(F.min("label").alias("label"))
+            labels.select("member", "label", F.col("label").alias("old"))
+            .unionByName(offered)
+            .groupBy("member").agg(F.min("label").alias("label"), F.max("old").alias("old"))
             .checkpoint()
         )
-        changed = new.alias("n").join(labels.alias("o"), "member").where(F.col("n.label") < F.col("o.label"))
-        labels = new
-        if changed.limit(1).count() == 0:
+        labels = new.select("member", "label")
+        if new.where(F.col("label") < F.col("old")).limit(1).count() == 0:
             break
     return labels
