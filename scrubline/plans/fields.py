@@ -188,7 +188,8 @@ def abbreviate_months(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_date_formats(spark: SparkSession, base: str) -> DataFrame:
     """dbda birth-date text parsed with the ordered day-first formats."""
-    return _dob(_dbda(spark, base), "parsed", dates.parse_date_formats(dates.normalise_dob_text(F.col("dob"))))
+    staged = _dob(_dbda(spark, base), "parsed", dates.normalise_dob_text(F.col("dob")))
+    return staged.withColumn("parsed", dates.parse_date_formats(F.col("parsed")))
 
 
 def fix_century(spark: SparkSession, base: str) -> DataFrame:
