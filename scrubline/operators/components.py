@@ -1,17 +1,21 @@
-"""Connected components over memberships, by iterated minimum labels.
+"""Connected components over memberships, by minimum labels with pointer jumping.
 
 Records that share a value (a registration number, a company stem) belong
 together, taken transitively.  Instead of linking every pair of records
 in a group, which is quadratic in the group's size, each record is a
-*member* linked to the *groups* it belongs to.  Every round spreads the
-smallest label from members to groups and back with two aggregations,
-which Spark combines map-side, so a group holding a third of all rows
-costs no more than a small one.  Rounds repeat until no label changes;
-their number is bounded by the diameter of the member graph.
-
-Each round's labels are checkpointed to the session's shared checkpoint
-folder, which cuts the lineage so a lost executor recomputes one round,
-not all of them.
+*member* linked to the *groups* it belongs to.  Every round
+
+1. spreads the smallest label from members to their groups and back, with
+   aggregations that Spark combines map-side,
+2. passes a smaller label found by a member on to the member its old label
+   names, so that whole trees move at once, and
+3. replaces each label by the label of the member it names.
+
+The third step doubles the distance a label travels, so a chain of n
+members settles in about log n rounds.  Rounds repeat until no label
+changes.  Each round's labels are checkpointed to the session's shared
+checkpoint folder, which cuts the lineage so a lost executor recomputes one
+round, not all of them.
 """
 
 from __future__ import annotations
@@ -22,12 +26,27 @@ from pyspark.sql import functions as F
 from scrubline.sources.workspace import shared_root
 
 
-def connected_components(
-    spark: SparkSession,
-    memberships: DataFrame,
-    ranks: DataFrame,
-    max_rounds: int = 1000,
-) -> DataFrame:
+def _next_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round: ``member``, its new ``label`` and the ``old`` one."""
+    group_min = links.join(labels, "member").groupBy("grp").agg(F.min("label").alias("label"))
+    offered = links.join(group_min, "grp").select("member", "label", F.lit(None).alias("old"))
+    own = labels.select("member", "label", F.col("label").alias("old"))
+    spread = own.unionByName(offered).groupBy("member").agg(
+        F.min("label").alias("label"), F.max("old").alias("old")
+    ).checkpoint()
+    moved = spread.where(F.col("label") < F.col("old")).select(
+        F.col("old.member").alias("member"), "label", F.lit(None).alias("old")
+    )
+    hooked = spread.unionByName(moved).groupBy("member").agg(
+        F.min("label").alias("label"), F.max("old").alias("old")
+    )
+    named = hooked.select(F.col("member").alias("named"), F.col("label").alias("further"))
+    return hooked.join(named, F.col("label.member") == F.col("named"), "left").select(
+        "member", F.least("label", "further").alias("label"), "old"
+    )
+
+
+def connected_components(spark: SparkSession, memberships: DataFrame, ranks: DataFrame) -> DataFrame:
     """Label every member with the least rank of its component.
 
     ``memberships`` has columns ``member`` and ``grp`` (one row per link;
@@ -38,19 +57,12 @@ def connected_components(
     """
     shared_root(spark)
     links = memberships.select("member", "grp").distinct().checkpoint()
-    labels = ranks.select("member", F.col("rank").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        group_min = links.join(labels, "member").groupBy("grp").agg(F.min("label").alias("label"))
-        offered = links.join(group_min, "grp").select("member", "label", F.lit(None).alias("old"))
-        # The old label rides along in the same aggregation, so spotting a
-        # change is a scan of the new checkpoint, not another join.
-        new = (
-            labels.select("member", "label", F.col("label").alias("old"))
-            .unionByName(offered)
-            .groupBy("member").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-            .checkpoint()
-        )
+    linked = ranks.join(links.select("member").distinct(), "member", "left_semi")
+    labels = linked.select("member", F.struct("rank", "member").alias("label")).checkpoint()
+    changed = True
+    while changed:
+        new = _next_labels(links, labels).checkpoint()
         labels = new.select("member", "label")
-        if new.where(F.col("label") < F.col("old")).limit(1).count() == 0:
-            break
-    return labels
+        changed = not new.where(F.col("label") < F.col("old")).isEmpty()
+    found = labels.select("member", F.col("label.rank").alias("found"))
+    return ranks.join(found, "member", "left").select("member", F.coalesce("found", "rank").alias("label"))
