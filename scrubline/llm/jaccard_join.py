@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from scrubline.llm.wordhash import mix, shingle_hashes, word_hashes
 from scrubline.operators.components import connected_components
 from scrubline.sources.tables import read_table
-from scrubline.sources.workspace import shared_root
+from scrubline.sources.workspace import shared_root, stored
+
+JOB = "near_duplicates"
 
 #: Frequent shingles kept for the rarest-first order: at most this many, whatever the input's size.
 FREQUENT_LIMIT = 1 << 20
@@ -254,7 +256,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared_root(spark)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, width))
-    prefixes = _prefixes(docs, width, percent, frequent).checkpoint()
+    prefixes = stored(_prefixes(docs, width, percent, frequent), JOB)
 
     classes = prefixes.where("n > 0 and doc_id is not null").groupBy("cls").agg(
         F.min("doc_id").alias("doc_id"),
@@ -264,7 +266,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     postings = postings.join(common.select("shingle"), "shingle").checkpoint()
     suspects = classes.join(postings.select("cls").distinct(), "cls", "left_semi").select("doc_id")
-    sets = _sets(docs, suspects, width).dropDuplicates(["cls"]).checkpoint()
+    sets = stored(_sets(docs, suspects, width).dropDuplicates(["cls"]), JOB)
 
     found = classes.select("cls", "doc_id").join(_components(postings, sets, percent), "cls", "left")
     found = found.withColumn("comp", F.coalesce("comp", "cls"))
@@ -279,3 +281,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of all documents by three-word shingles and a similarity of 0.9."""
     return near_duplicates(read_table(spark, base, "documents"), width=3, percent=90)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """One document of each group of near-duplicates, that with the smallest id; same columns.
+
+    Documents are near-duplicates by five-word shingles and a similarity of
+    0.8.  Of repeated rows one stays; a row without an id stays otherwise.
+    """
+    groups = near_duplicates(docs)
+    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
+    return docs.join(stored(copies, JOB), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])

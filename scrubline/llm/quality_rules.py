@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.sources.tables import read_table
+from scrubline.sources.workspace import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -167,7 +168,7 @@ def _labelled(measured: DataFrame, spark: SparkSession, base: str) -> DataFrame:
 def document_rules(spark: SparkSession, base: str) -> DataFrame:
     """Text statistics of every document and whether the base limits and the proven rules keep it."""
     docs = read_table(spark, base, "documents").select("doc_id", "lang", "text")
-    measured = with_text_statistics(docs, ["doc_id", "lang"]).checkpoint()
+    measured = stored(with_text_statistics(docs, ["doc_id", "lang"]), "quality_rules")
     judged = apply_rules(measured, certified_cutoffs(_labelled(measured, spark, base)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return judged.select(
@@ -182,7 +183,7 @@ def drop_rejected_documents(spark: SparkSession, docs: DataFrame, base: str) ->
     The fixed limits on length and repetition are not applied, as nothing
     proves that they spare good documents.
     """
-    measured = with_text_statistics(docs, ["doc_id", "lang"]).checkpoint()
-    cutoffs = certified_cutoffs(_labelled(measured, spark, base)).checkpoint()
+    measured = stored(with_text_statistics(docs, ["doc_id", "lang"]), "quality_rules")
+    cutoffs = stored(certified_cutoffs(_labelled(measured, spark, base)), "quality_rules")
     whole = with_text_statistics(docs.select(F.struct("*").alias("row"), "lang", "text"), ["row", "lang"])
     return apply_rules(whole, cutoffs).where("not rejected").select("row.*")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.sources.tables import read_table
-from scrubline.sources.workspace import shared_root
+from scrubline.sources.workspace import stored
 
 SHARD_BYTES = 32 << 20
 
@@ -32,10 +32,9 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     than the limit.  Repeated ids, and rows without one, share a hash and are
     spread over as many shards as they need.
     """
-    shared_root(docs.sparkSession)
-    rows = docs.select(
+    rows = stored(docs.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), _address().alias("address")
-    ).checkpoint()
+    ), "sharding")
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     # With fewer bits the average shard would be too large.
     bits = max(0, (total // shard_bytes).bit_length() - 1)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.sources.tables import read_table
-from scrubline.sources.workspace import new_run_folder
+from scrubline.sources.workspace import new_run_folder, stored
 
 #: An archive file is closed once it is this long.
 ARCHIVE_BYTES = 256 << 20
@@ -114,9 +114,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_
         F.min("page_id").alias("first"), F.count(F.lit(1)).alias("times")
     ).where("times > 1").select("same", "first")
     # Stored, so that Spark knows its size and moves no payloads if it is small.
-    repeated = os.path.join(folder, "repeated")
-    first.write.parquet(repeated)
-    marked = keyed.join(spark.read.parquet(repeated), "same", "left").select(
+    marked = keyed.join(stored(first, "warc"), "same", "left").select(
         "page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
     )
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
