@@ -53,9 +53,9 @@ def _frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
     """Hashes and counts of shingles common enough to crowd a prefix.
 
     Counts only decide the order of shingles, and any order gives right
-    results, so tasks report only shingles that they saw repeatedly.  A
-    shingle is kept if it makes up at least one ``FREQUENT_LIMIT``-th of all:
-    no more than that many can, which bounds what reaches the driver.
+    results, so tasks report only shingles that they saw repeatedly.  Of
+    those, the most frequent are kept, no more than ``FREQUENT_LIMIT``, which
+    bounds what reaches the driver and the tasks.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,11 +65,9 @@ def _frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
         def counted() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(held), return_counts=True)
             often = counts > 1
-            return pa.RecordBatch.from_arrays([
-                pa.array(np.append(found[often].view(np.int64), 0)),
-                pa.array(np.append(counts[often], 0)),
-                pa.array(np.append(np.zeros(often.sum(), np.int64), size)),
-            ], ["shingle", "times", "total"])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(found[often].view(np.int64)), pa.array(counts[often], pa.int64())], ["shingle", "times"]
+            )
 
         for batch in batches:
             for one in shingle_sets(batch.column("text"), width):
@@ -81,10 +79,17 @@ def _frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
         if held:
             yield counted()
 
-    counts = docs.select("text").mapInArrow(count, "shingle bigint, times bigint, total bigint")
-    sums = counts.groupBy("shingle").agg(F.sum("times").alias("times"), F.sum("total").alias("total")).checkpoint()
-    total = sums.agg(F.sum("total")).first()[0] or 0
-    frequent = sums.where(F.col("times") > max(2, total // FREQUENT_LIMIT)).select("shingle", "times").toPandas()
+    counts = docs.select("text").mapInArrow(count, "shingle bigint, times bigint")
+    sums = counts.groupBy("shingle").agg(F.sum("times").alias("times")).checkpoint()
+    # How many shingles are seen how often; rare counts that are too many to keep go first.
+    seen = sums.groupBy(F.least("times", F.lit(1 << 16)).alias("times")).count().orderBy(F.desc("times")).collect()
+    least, kept = 1 << 16, 0
+    for row in seen:
+        kept += row["count"]
+        if kept > FREQUENT_LIMIT:
+            break
+        least = row["times"]
+    frequent = sums.where(F.col("times") >= least).toPandas()
     frequent = frequent.sort_values("shingle", key=lambda s: s.to_numpy().view(np.uint64))
     return frequent["shingle"].to_numpy(np.int64).view(np.uint64), frequent["times"].to_numpy(np.int64)
 
@@ -97,21 +102,22 @@ def _least_overlap(n, percent: int):
 def _prefixes(docs: DataFrame, width: int, percent: int, frequent: Broadcast) -> DataFrame:
     """Per document: set size, class (a hash of the set), prefix shingles and a summary of the whole set.
 
-    The summary counts the set's shingles in eight ranges of hashes, each
-    modulo 256.  Two sets differ in at least as many shingles as their counts
-    do, which is what the suffix filter tests.
+    The summary deals the set's shingles into 512 parts by hash and tells of
+    each whether it holds an odd number.  Two sets differ in at least one
+    shingle of every part in which their summaries do, which is what the
+    suffix filter tests.
     """
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, times = frequent.value
         for batch in batches:
-            sizes, classes, heads, spreads = [], [], [], []
+            sizes, classes, heads, parts = [], [], [], []
             for one in shingle_sets(batch.column("text"), width):
                 n = len(one)
                 sizes.append(n)
                 classes.append(_class_of(one))
-                spreads.append(int(np.bincount((one >> np.uint64(61)).astype(np.int64), minlength=8)
-                                   .astype(np.uint8).view(np.int64)[0]))
+                odd = np.bincount((one >> np.uint64(55)).astype(np.int64), minlength=512) & 1
+                parts.append(np.packbits(odd).view(np.int64))
                 often = np.zeros(n, np.int64)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, one), len(common) - 1)
@@ -120,10 +126,10 @@ def _prefixes(docs: DataFrame, width: int, percent: int, frequent: Broadcast) ->
                 heads.append(one[np.argsort(often, kind="stable")[:keep]].view(np.int64))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                pa.array(heads, pa.list_(pa.int64())), pa.array(spreads, pa.int64()),
-            ], ["doc_id", "n", "cls", "prefix", "spread"])
+                pa.array(heads, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int64())),
+            ], ["doc_id", "n", "cls", "prefix", "odd"])
 
-    return docs.mapInArrow(prefix, "doc_id bigint, n bigint, cls bigint, prefix array<bigint>, spread bigint")
+    return docs.mapInArrow(prefix, "doc_id bigint, n bigint, cls bigint, prefix array<bigint>, odd array<bigint>")
 
 
 def _class_of(one: np.ndarray) -> int:
@@ -134,11 +140,7 @@ def _class_of(one: np.ndarray) -> int:
 
 def _differences(a: Column, b: Column) -> Column:
     """Least number of shingles in which two sets differ, by their summaries."""
-    total = F.lit(0)
-    for i in range(0, 64, 8):
-        gap = F.abs(F.shiftrightunsigned(a, i).bitwiseAND(F.lit(255)) - F.shiftrightunsigned(b, i).bitwiseAND(F.lit(255)))
-        total = total + F.least(gap, 256 - gap)
-    return total
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(1, 8)), F.bit_count(a[0].bitwiseXOR(b[0])))
 
 
 def _may_link(percent: int) -> Column:
@@ -151,7 +153,7 @@ def _may_link(percent: int) -> Column:
     shared = F.least("a.pos", "b.pos") + F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
     length = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
     position = (100 + percent) * shared >= percent * both
-    suffix = (100 + percent) * (both - _differences(F.col("a.spread"), F.col("b.spread"))) >= 2 * percent * both
+    suffix = (100 + percent) * (both - _differences(F.col("a.odd"), F.col("b.odd"))) >= 2 * percent * both
     return length & position & suffix
 
 
@@ -196,11 +198,11 @@ def _open_postings(postings: DataFrame, labels: DataFrame) -> DataFrame:
 def _pivots(postings: DataFrame, step: int) -> DataFrame:
     """``PIVOTS`` postings of every shingle, picked by hash so that most shingles pick the same classes."""
     picks = [
-        F.min(F.struct(F.xxhash64("cls", F.lit(step), F.lit(i)).alias("order"), "cls", "comp", "n", "pos", "spread"))
+        F.min(F.struct(F.xxhash64("cls", F.lit(step), F.lit(i)).alias("order"), "cls", "comp", "n", "pos", "odd"))
         for i in range(PIVOTS)
     ]
     found = postings.groupBy("shingle").agg(F.array_distinct(F.array(*[F.struct(
-        *[p[c].alias(c) for c in ("cls", "comp", "n", "pos", "spread")]
+        *[p[c].alias(c) for c in ("cls", "comp", "n", "pos", "odd")]
     ) for p in picks])).alias("picked"))
     return found.select("shingle", F.inline("picked"))
 
@@ -260,11 +262,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     classes = prefixes.where("n > 0 and doc_id is not null").groupBy("cls").agg(
         F.min("doc_id").alias("doc_id"),
-        F.first(F.struct("n", "spread", "prefix")).alias("one"),
+        F.first(F.struct("n", "odd", "prefix")).alias("one"),
     ).select("cls", "doc_id", "one.*").checkpoint()
-    postings = classes.select("cls", "n", "spread", F.posexplode("prefix").alias("pos", "shingle"))
+    postings = classes.select("cls", F.posexplode("prefix").alias("pos", "shingle"))
     common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    postings = postings.join(common.select("shingle"), "shingle").checkpoint()
+    postings = postings.join(common.select("shingle"), "shingle").join(classes.select("cls", "n", "odd"), "cls").checkpoint()
     suspects = classes.join(postings.select("cls").distinct(), "cls", "left_semi").select("doc_id")
     sets = stored(_sets(docs, suspects, width).dropDuplicates(["cls"]), JOB)
 
