@@ -20,7 +20,7 @@ component.  The last pass takes every such pair, so no component is split.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +36,18 @@ from scrubline.sources.workspace import shared_root, stored
 JOB = "near_duplicates"
 
 #: Frequent shingles kept for the rarest-first order: at most this many, whatever the input's size.
-FREQUENT_LIMIT = 1 << 20
-#: Passes that compare pivots with the rest, and pivots per shingle in each.
-PIVOT_PASSES = 2
-PIVOTS = 4
-_COUNT_BLOCK = 1 << 22
+FREQUENT_LIMIT = 1 << 18
+#: Passes that compare pivots with the rest before all that is still apart is compared.
+PIVOT_PASSES = 1
+_COUNT_BLOCK = 1 << 21
+#: Documents whose sets a task holds at once.
+_FEW = 500
+
+
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), _FEW):
+            yield batch.slice(at, _FEW)
 
 
 def shingle_sets(texts: pa.ChunkedArray | pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -89,9 +96,10 @@ def _frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
         if kept > FREQUENT_LIMIT:
             break
         least = row["times"]
-    frequent = sums.where(F.col("times") >= least).toPandas()
-    frequent = frequent.sort_values("shingle", key=lambda s: s.to_numpy().view(np.uint64))
-    return frequent["shingle"].to_numpy(np.int64).view(np.uint64), frequent["times"].to_numpy(np.int64)
+    frequent = sums.where(F.col("times") >= least).toArrow()
+    shingles = frequent["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], frequent["times"].to_numpy()[order]
 
 
 def _least_overlap(n, percent: int):
@@ -100,24 +108,17 @@ def _least_overlap(n, percent: int):
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int, frequent: Broadcast) -> DataFrame:
-    """Per document: set size, class (a hash of the set), prefix shingles and a summary of the whole set.
-
-    The summary deals the set's shingles into 512 parts by hash and tells of
-    each whether it holds an odd number.  Two sets differ in at least one
-    shingle of every part in which their summaries do, which is what the
-    suffix filter tests.
-    """
+    """Per document: set size, class (a hash of the set), prefix shingles and a summary of the whole set."""
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, times = frequent.value
-        for batch in batches:
+        for batch in _few_rows(batches):
             sizes, classes, heads, parts = [], [], [], []
             for one in shingle_sets(batch.column("text"), width):
                 n = len(one)
                 sizes.append(n)
                 classes.append(_class_of(one))
-                odd = np.bincount((one >> np.uint64(55)).astype(np.int64), minlength=512) & 1
-                parts.append(np.packbits(odd).view(np.int64))
+                parts.append(_summary(one))
                 often = np.zeros(n, np.int64)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, one), len(common) - 1)
@@ -126,10 +127,10 @@ def _prefixes(docs: DataFrame, width: int, percent: int, frequent: Broadcast) ->
                 heads.append(one[np.argsort(often, kind="stable")[:keep]].view(np.int64))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                pa.array(heads, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int64())),
-            ], ["doc_id", "n", "cls", "prefix", "odd"])
+                pa.array(heads, pa.list_(pa.int64())), pa.array(parts, pa.binary()),
+            ], ["doc_id", "n", "cls", "prefix", "summary"])
 
-    return docs.mapInArrow(prefix, "doc_id bigint, n bigint, cls bigint, prefix array<bigint>, odd array<bigint>")
+    return docs.mapInArrow(prefix, "doc_id bigint, n bigint, cls bigint, prefix array<bigint>, summary binary")
 
 
 def _class_of(one: np.ndarray) -> int:
@@ -138,54 +139,82 @@ def _class_of(one: np.ndarray) -> int:
     return int(shingle_hashes(both, 2).view(np.int64)[0])
 
 
-def _differences(a: Column, b: Column) -> Column:
-    """Least number of shingles in which two sets differ, by their summaries."""
-    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(1, 8)), F.bit_count(a[0].bitwiseXOR(b[0])))
+def _summary(one: np.ndarray) -> bytes:
+    """How many shingles of a set lie in each of equal parts of the range of hashes, up to 255.
+
+    There is a part for every two to four shingles, in a number that is a power of two.
+    """
+    bits = max(1, len(one).bit_length() - 2)
+    found = np.bincount((one >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(found, 255).astype(np.uint8).tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """Shingles in which two sets differ at least, by their summaries."""
+    parts = min(len(a), len(b))
+    x, y = (np.minimum(np.frombuffer(s, np.uint8).reshape(parts, -1).sum(1, dtype=np.int64), 255) for s in (a, b))
+    return int(np.abs(x - y).sum())
 
 
 def _may_link(percent: int) -> Column:
-    """Length, positional and suffix filters on two postings ``a`` and ``b`` of one shingle.
+    """Length and positional filters on two postings ``a`` and ``b`` of one shingle.
 
     A link needs 100 * shared >= percent * (n_a + n_b - shared).
     """
     both = F.col("a.n") + F.col("b.n")
-    # No more can be shared than lies before the shingle in one prefix and after it in one set.
-    shared = F.least("a.pos", "b.pos") + F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
+    # The first shingle that two sets share is enough to find them, and all that they share lies from there on.
+    shared = F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
     length = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
-    position = (100 + percent) * shared >= percent * both
-    suffix = (100 + percent) * (both - _differences(F.col("a.odd"), F.col("b.odd"))) >= 2 * percent * both
-    return length & position & suffix
+    return length & ((100 + percent) * shared >= percent * both)
+
+
+def _joined(pairs: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with ``column`` of both classes from ``found``, as ``x`` and ``y``."""
+    x = found.select(F.col("cls").alias("a"), F.col(column).alias("x"))
+    y = found.select(F.col("cls").alias("b"), F.col(column).alias("y"))
+    return pairs.join(x, "a").join(y, "b")
+
+
+def _close(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Suffix filter: the pairs (a, b) whose summaries leave room for a link."""
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, both, x, y = (batch.column(c).to_pylist() for c in ("a", "b", "both", "x", "y"))
+            # The shared shingles are half of what is left of both sets without the differences.
+            keep = [
+                (100 + percent) * (n - _least_difference(s, t)) >= 2 * percent * n for n, s, t in zip(both, x, y, strict=True)
+            ]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    members = pairs.select(F.explode(F.array("a", "b")).alias("cls")).distinct()
+    summaries = prefixes.select("cls", "summary").join(members, "cls", "left_semi").dropDuplicates(["cls"])
+    return _joined(pairs, summaries, "summary").mapInArrow(close, "a bigint, b bigint")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """Class and whole shingle set, as bytes, of the documents ``ids``."""
+    """Class and whole shingle set of the documents ``ids``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             found = list(shingle_sets(batch.column("text"), width))
             yield pa.RecordBatch.from_arrays([
                 pa.array([_class_of(one) for one in found], pa.int64()),
-                pa.array([one.tobytes() for one in found], pa.binary()),
+                pa.array([one.view(np.int64) for one in found], pa.list_(pa.int64())),
             ], ["cls", "set"])
 
-    return docs.join(ids, "doc_id", "left_semi").select("text").mapInArrow(pack, "cls bigint, set binary")
+    return docs.join(ids, "doc_id", "left_semi").select("text").mapInArrow(pack, "cls bigint, set array<bigint>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets link."""
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets link; only their documents are read again."""
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                both = np.sort(np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    a = sets.select(F.col("cls").alias("a"), F.col("set").alias("set_a"))
-    b = sets.select(F.col("cls").alias("b"), F.col("set").alias("set_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(verify, "a bigint, b bigint")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("cls")).distinct()
+    # Stored, so that Spark knows their size and moves no texts if the ids are few.
+    ids = stored(classes.join(members, "cls", "left_semi").select("doc_id"), JOB)
+    both = _joined(pairs, _sets(docs, ids, width).dropDuplicates(["cls"]), "set")
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
 def _open_postings(postings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -196,13 +225,17 @@ def _open_postings(postings: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _pivots(postings: DataFrame, step: int) -> DataFrame:
-    """``PIVOTS`` postings of every shingle, picked by hash so that most shingles pick the same classes."""
+    """Two postings of every shingle: one picked by hash, one with the fewest rare shingles before it.
+
+    Most shingles pick the same classes, and the second is near the middle of a group of varied copies.
+    """
+    order = F.xxhash64("cls", F.lit(step))
     picks = [
-        F.min(F.struct(F.xxhash64("cls", F.lit(step), F.lit(i)).alias("order"), "cls", "comp", "n", "pos", "odd"))
-        for i in range(PIVOTS)
+        F.min(F.struct(first.alias("first"), order.alias("order"), "cls", "comp", "n", "pos"))
+        for first in (F.lit(0), F.col("pos"))
     ]
     found = postings.groupBy("shingle").agg(F.array_distinct(F.array(*[F.struct(
-        *[p[c].alias(c) for c in ("cls", "comp", "n", "pos", "odd")]
+        *[p[c].alias(c) for c in ("cls", "comp", "n", "pos")]
     ) for p in picks])).alias("picked"))
     return found.select("shingle", F.inline("picked"))
 
@@ -217,21 +250,25 @@ def _pairs(some: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of classes from different components that share a shingle and pass the filters."""
     a, b = some.alias("a"), postings.alias("b")
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.comp") != F.col("b.comp")) & _may_link(percent))
-    return met.select(F.least("a.cls", "b.cls").alias("a"), F.greatest("a.cls", "b.cls").alias("b")).distinct()
+    pair = F.least("a.cls", "b.cls").alias("a"), F.greatest("a.cls", "b.cls").alias("b")
+    return met.select(*pair, (F.col("a.n") + F.col("b.n")).alias("both")).distinct()
 
 
-def _components(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``cls`` and ``comp`` of every class with a posting."""
+def _components(postings: DataFrame, linked: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """``cls`` and ``comp`` of every class with a posting; ``linked`` gives the pairs that link."""
     members = postings.select("cls").distinct().checkpoint()
     labels = members.select("cls", F.col("cls").alias("comp"))
     ranks = members.select(F.col("cls").alias("member"), F.col("cls").alias("rank"))
-    memberships = None
+    memberships = tested = None
     for step in range(PIVOT_PASSES + 1):
         still = _open_postings(postings, labels).checkpoint()
         if still.isEmpty():
             break
         some = _pivots(still, step) if step < PIVOT_PASSES else _outside_main(still)
-        links = _verified(_pairs(some, still, percent), sets, percent).checkpoint()
+        pairs = _pairs(some, still, percent)
+        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), JOB)
+        tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
+        links = linked(pairs).checkpoint()
         found = links.select(F.explode(F.array("a", "b")).alias("member"), F.col("a").alias("grp"))
         memberships = found if memberships is None else memberships.unionByName(found)
         labels = connected_components(postings.sparkSession, memberships, ranks).select(
@@ -260,17 +297,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, width))
     prefixes = stored(_prefixes(docs, width, percent, frequent), JOB)
 
-    classes = prefixes.where("n > 0 and doc_id is not null").groupBy("cls").agg(
-        F.min("doc_id").alias("doc_id"),
-        F.first(F.struct("n", "odd", "prefix")).alias("one"),
-    ).select("cls", "doc_id", "one.*").checkpoint()
-    postings = classes.select("cls", F.posexplode("prefix").alias("pos", "shingle"))
+    classes = stored(prefixes.where("n > 0 and doc_id is not null").groupBy("cls").agg(
+        F.min("doc_id").alias("doc_id"), F.first(F.struct("n", "prefix")).alias("one"),
+    ).select("cls", "doc_id", "one.*"), JOB)
+    postings = classes.select("cls", "n", F.posexplode("prefix").alias("pos", "shingle"))
     common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    postings = postings.join(common.select("shingle"), "shingle").join(classes.select("cls", "n", "odd"), "cls").checkpoint()
-    suspects = classes.join(postings.select("cls").distinct(), "cls", "left_semi").select("doc_id")
-    sets = stored(_sets(docs, suspects, width).dropDuplicates(["cls"]), JOB)
+    postings = postings.join(common.select("shingle"), "shingle").checkpoint()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        close = stored(_close(pairs, prefixes, percent), JOB)
+        return _verified(close, classes, docs, width, percent)
 
-    found = classes.select("cls", "doc_id").join(_components(postings, sets, percent), "cls", "left")
+    found = classes.select("cls", "doc_id").join(_components(postings, linked, percent), "cls", "left")
     found = found.withColumn("comp", F.coalesce("comp", "cls"))
     least = found.groupBy("comp").agg(F.min("doc_id").alias("component_id"))
     named = found.join(least, "comp").select("cls", "component_id")

@@ -16,7 +16,7 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 #: Bytes of text hashed at once; working memory is about forty times this.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 #: Byte -> byte with A-Z in lower case.
 _LOWER = np.arange(256, dtype=np.uint8)
