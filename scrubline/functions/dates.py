@@ -314,7 +314,7 @@ def clean_date(c: Column) -> Column:
 
 def iso_to_date(c: Column) -> Column:
     """Text of exactly ``yyyy-MM-dd`` forming a real date; anything else NULL."""
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), c.try_cast("date"))
 
 
 def age_from_number(year_text: Column, dob: Column) -> Column:

@@ -38,7 +38,7 @@ def trimmed_prn(c: Column) -> Column:
 
 def is_valid_prn(c: Column) -> Column:
     """True when the trimmed registration number is exactly 12 ASCII digits."""
-    return F.coalesce(F.trim(c).rlike(r"^[0-9]{12}$"), F.lit(False))
+    return F.coalesce(F.trim(c).rlike(r"^[0-9]{12}\z"), F.lit(False))
 
 
 def batch_year(c: Column) -> Column:

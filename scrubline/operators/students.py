@@ -48,9 +48,9 @@ def current_records(spark: SparkSession, base: str, course: str, columns: list[s
 
     Lines of uploads missing from the upload log are left out.  Column order:
     ``course, PRN, event_time, upload_id, line_no`` then the other raw
-    columns, or only ``columns`` of them when given: the winning row travels
-    through the shuffle packed in one struct, which Spark cannot prune, so
-    callers that need few columns say so.
+    columns, or only ``columns`` of them when given.  Each column is picked
+    on its own, so those that a caller never uses are neither read nor
+    shuffled.
     """
     records = valid_prn_lines(read_records(spark, base, course))
     if columns is not None:
@@ -58,7 +58,12 @@ def current_records(spark: SparkSession, base: str, course: str, columns: list[s
         records = records.select(*[F.col(f"`{c}`") for c in records.columns if c in keep])
     uploads = read_uploads(spark, base).select("upload_id", "event_time")
     joined = with_course(records.join(uploads, "upload_id"), course)
-    return latest_per_key(joined, ["course", "PRN"])
+    newest = F.struct(*ORDER_KEYS)
+    picked = [c for c in joined.columns if c not in ("course", "PRN", *ORDER_KEYS)]
+    found = joined.groupBy("course", "PRN").agg(
+        F.max(newest).alias("__newest"), *[F.max_by(F.col(f"`{c}`"), newest).alias(c) for c in picked]
+    )
+    return found.select("course", "PRN", "__newest.*", *[F.col(f"`{c}`") for c in picked])
 
 
 def current_cleaned(
@@ -80,4 +85,4 @@ def cleaned_lines(
     spark: SparkSession, base: str, course: str, as_of: _dt.date | str | None = None
 ) -> DataFrame:
     """Every record line of a course (repeats included) cleaned by its job, with ``course``."""
-    return with_course(clean(read_records(spark, base, course, spread=True), PROFILES[course], as_of), course)
+    return with_course(clean(read_records(spark, base, course), PROFILES[course], as_of), course)

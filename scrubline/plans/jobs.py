@@ -13,7 +13,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from scrubline.functions.dates import DEFAULT_AS_OF
 from scrubline.functions.text import is_valid_prn
@@ -23,7 +22,7 @@ from scrubline.plans.students import UNION_COLUMNS
 from scrubline.plans.uploads import accepted_uploads
 from scrubline.sources.csv import csv_overwrite, csv_scan
 from scrubline.sources.csv import schema_report as _schema_report
-from scrubline.sources.tables import COURSES, read_records, read_uploads
+from scrubline.sources.tables import COURSES, read_if_any, read_records, read_uploads
 from scrubline.sources.workspace import new_run_folder
 
 AS_OF = DEFAULT_AS_OF
@@ -31,12 +30,12 @@ AS_OF = DEFAULT_AS_OF
 
 def clean_dac(spark: SparkSession, base: str) -> DataFrame:
     """The dac record table cleaned by the dac pipeline, one row per line."""
-    return pipelines.clean_dac(read_records(spark, base, "dac", spread=True), AS_OF)
+    return pipelines.clean_dac(read_records(spark, base, "dac"), AS_OF)
 
 
 def clean_dbda(spark: SparkSession, base: str) -> DataFrame:
     """The dbda record table cleaned by the dbda pipeline, one row per line."""
-    return pipelines.clean_dbda(read_records(spark, base, "dbda", spread=True))
+    return pipelines.clean_dbda(read_records(spark, base, "dbda"))
 
 
 def schema_report(spark: SparkSession, base: str) -> DataFrame:
@@ -87,7 +86,7 @@ def publish_cleaned_uploads(spark: SparkSession, base: str, out_root: str) -> di
     paths = {"_uploads": manifest}
     for course in COURSES:
         accepted = fates.where(F.col("accepted") & (F.col("course") == course)).select("upload_id")
-        lines = read_records(spark, base, course, spread=True).dropDuplicates(["upload_id", "line_no"])
+        lines = read_records(spark, base, course).dropDuplicates(["upload_id", "line_no"])
         lines = lines.join(accepted, "upload_id", "left_semi")
         cleaned = pipelines.clean(lines, pipelines.PROFILES[course], AS_OF)
         path = os.path.join(out_root, course)
@@ -108,11 +107,10 @@ def read_published(spark: SparkSession, out_root: str, course: str, schema=None)
     """
     manifest = spark.read.parquet(os.path.join(out_root, "_uploads"))
     accepted = manifest.where(F.col("accepted") & (F.col("course") == course)).select("upload_id")
-    try:
-        table = spark.read.parquet(os.path.join(out_root, course))
-    except AnalysisException:
+    table = read_if_any(spark, os.path.join(out_root, course))
+    if table is None:
         if schema is None:
-            raise
+            raise FileNotFoundError(f"no published lines of {course} in {out_root}")
         table = spark.createDataFrame([], schema)
     return table.join(accepted, "upload_id", "left_semi")
 
@@ -139,24 +137,29 @@ MASTER_COLUMNS = (
 MASTER_KEYS = ["course", "PRN"]
 
 
-def master_rows(cleaned: DataFrame, uploads: DataFrame, course: str) -> DataFrame:
-    """Candidate master rows of cleaned lines: valid PRN, known upload, with ``event_time``."""
+def master_lines(cleaned: DataFrame, course: str) -> DataFrame:
+    """What the master keeps of cleaned lines with a valid PRN."""
     valid = cleaned.where(is_valid_prn(F.col("PRN"))).withColumn("PRN", F.trim(F.col("PRN")))
-    joined = valid.join(uploads.select("upload_id", "event_time"), "upload_id")
-    return with_course(joined, course).select(*MASTER_KEYS, *ORDER_KEYS, *MASTER_COLUMNS)
+    return with_course(valid, course).select(*MASTER_KEYS, "upload_id", "line_no", *MASTER_COLUMNS)
 
 
-def _partition_of(prn) -> F.Column:
-    # The first two PRN digits are the batch year: an upload's lines mostly
-    # share one, so a merge rewrites few partitions.
-    return F.substring(prn, 1, 2)
+def master_rows(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Candidate master rows: lines of known uploads, with the upload's ``event_time``."""
+    joined = lines.join(uploads.select("upload_id", "event_time"), "upload_id")
+    return joined.select(*MASTER_KEYS, *ORDER_KEYS, *MASTER_COLUMNS)
+
+
+#: Slices of a batch year in the master table; each is rewritten by one task.
+MASTER_SLICES = 8
 
 
-def _read_master(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _partition_of(prn) -> F.Column:
+    # The first two PRN digits are the batch year: an upload's lines mostly
+    # share one, so a merge rewrites few partitions.  The letters keep Spark
+    # from reading the folder names back as numbers.
+    return F.concat(
+        F.lit("year"), F.substring(prn, 1, 2), F.lit("slice"), F.pmod(F.xxhash64(prn), F.lit(MASTER_SLICES)).cast("string")
+    )
 
 
 def merge_into_master(spark: SparkSession, master_path: str, updates: DataFrame) -> None:
@@ -164,13 +167,14 @@ def merge_into_master(spark: SparkSession, master_path: str, updates: DataFrame)
 
     Per (course, PRN) the row greatest by (event_time, upload_id, line_no)
     wins, so an older row never replaces a newer one and merging the same
-    rows again, in any order, changes nothing.  Only the (course, batch
-    prefix) partitions that the updates touch are read and rewritten.  The
+    rows again, in any order, changes nothing.  Only the partitions
+    (course, batch year and a slice of its PRNs) that the updates touch are
+    read and rewritten.  The
     merged partitions are staged in a fresh folder first, because Spark
     cannot overwrite a table it is reading in the same job.
     """
     updates = latest_per_key(updates, MASTER_KEYS).withColumn("part", _partition_of(F.col("PRN")))
-    current = _read_master(spark, master_path)
+    current = read_if_any(spark, master_path)
     if current is None:
         merged = updates
     else:
@@ -200,6 +204,6 @@ def upsert_student_master(spark: SparkSession, base: str) -> DataFrame:
     path = os.path.join(new_run_folder(spark, "student_master"), "master")
     uploads = read_uploads(spark, base)
     for course in COURSES:
-        cleaned = pipelines.clean(read_records(spark, base, course, spread=True), pipelines.PROFILES[course], AS_OF)
-        merge_into_master(spark, path, master_rows(cleaned, uploads, course))
+        cleaned = pipelines.clean(read_records(spark, base, course), pipelines.PROFILES[course], AS_OF)
+        merge_into_master(spark, path, master_rows(master_lines(cleaned, course), uploads))
     return read_master(spark, path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scrubline.functions.dates import DEFAULT_AS_OF
 from scrubline.plans.jobs import read_master
 from scrubline.plans.uploads import accepted_uploads
-from scrubline.sources.tables import COURSES, read_stream, read_table_stream, read_uploads
+from scrubline.sources.tables import COURSES, read_table_stream, read_uploads
 from scrubline.sources.workspace import new_run_folder
 from scrubline.streaming.arrivals import UPLOADS_SCHEMA, read_events, start_arrival_stream
 from scrubline.streaming.records import start_master_upsert, start_placement_totals
@@ -28,7 +28,7 @@ def watch_csv_arrivals(spark: SparkSession, base: str) -> DataFrame:
     """One event per CSV object key at its first creation, from the notification stream."""
     folder = new_run_folder(spark, "csv_arrivals")
     events = os.path.join(folder, "events")
-    notifications = read_stream(spark, base, UPLOADS_SCHEMA, "uploads.parquet")
+    notifications = read_table_stream(spark, base, "uploads", UPLOADS_SCHEMA)
     q = start_arrival_stream(spark, notifications, events, os.path.join(folder, "checkpoint"))
     q.awaitTermination()
     return read_events(spark, events)
@@ -49,7 +49,9 @@ def stream_master_upsert(spark: SparkSession, base: str) -> DataFrame:
     folder = new_run_folder(spark, "master_stream")
     master = os.path.join(folder, "master")
     sources = {c: read_table_stream(spark, base, f"{c}_records") for c in COURSES}
-    q = start_master_upsert(sources, read_uploads(spark, base), master, os.path.join(folder, "checkpoint"), AS_OF)
+    q = start_master_upsert(
+        sources, lambda: read_uploads(spark, base), master, os.path.join(folder, "checkpoint"), AS_OF
+    )
     q.awaitTermination()
     return read_master(spark, master)
 

@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from scrubline.operators.columns import with_header_names
 from scrubline.operators.pipelines import PROFILES
@@ -22,22 +23,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-def read_records(spark: SparkSession, base_dir: str, course: str, spread: bool = False) -> DataFrame:
-    """A course's record lines with columns spelt as in the course's CSV header.
+def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there; an unreadable table is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
-    Cleaning a whole table is CPU-bound (regexes per field).  With
-    ``spread``, a scan that yields fewer partitions than the cluster has
-    cores (a small table stored in few row groups) is spread round-robin
-    over the default parallelism.  Large inputs already have more splits
-    than cores and are left as scanned, with no shuffle; paths that
-    aggregate first never spread.
-    """
-    df = read_table(spark, base_dir, f"{course}_records")
-    if spread:
-        wanted = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < wanted:
-            df = df.repartition(wanted)
-    return with_header_names(df, PROFILES[course].header)
+
+def read_records(spark: SparkSession, base_dir: str, course: str) -> DataFrame:
+    """A course's record lines with columns spelt as in the course's CSV header."""
+    return with_header_names(read_table(spark, base_dir, f"{course}_records"), PROFILES[course].header)
 
 
 def read_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,19 +56,22 @@ def course_of_key(key):
     )
 
 
-def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None, files_per_batch: int = 1):
-    """Parquet files of ``folder`` (optionally only those matching ``pattern``) as a stream.
+def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files of the folder or pattern ``path`` as a stream.
 
-    File streams watch a folder; ``pattern`` picks one table's files when
-    several tables share it.  The schema is fixed up front, as streams need.
+    The schema is fixed up front, as streams need.  A micro-batch takes all
+    files that have arrived unless ``files_per_batch`` limits them.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
-
-
-def read_table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1):
-    """Stored table ``name`` of ``base_dir`` read as a stream with its stored schema."""
-    schema = read_table(spark, base_dir, name).schema
-    return read_stream(spark, base_dir, schema, f"{name}.parquet", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def read_table_stream(
+    spark: SparkSession, base_dir: str, name: str, schema=None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stored table ``name`` of ``base_dir``, a single file or a folder of part files, read as a stream."""
+    schema = schema or read_table(spark, base_dir, name).schema
+    # File streams take folders and patterns; this one matches a file and a folder alike.
+    return read_stream(spark, os.path.join(base_dir, f"{name}.parquet*"), schema, files_per_batch)

@@ -13,6 +13,9 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from scrubline.functions.categories import classify_with_fallback, placement_fla
 from scrubline.operators.columns import with_header_names
 from scrubline.operators.pipelines import PROFILES, clean
 from scrubline.operators.students import with_course
+from scrubline.sources.tables import read_if_any
 
 
 def record_stream(stream: DataFrame, course: str) -> DataFrame:
@@ -75,20 +79,34 @@ def start_placement_totals(
 
 
 class MasterUpsert:
-    """``foreachBatch`` sink merging a batch of candidate master rows into the master table."""
+    """``foreachBatch`` sink merging a batch of master lines into the master table.
+
+    The upload log is read anew for every batch.  Lines whose upload it does
+    not have yet wait in ``waiting_path``, one folder per batch with all that
+    still wait after it, and are tried again with the next batch.
+    """
 
-    def __init__(self, master_path: str):
+    def __init__(self, master_path: str, waiting_path: str, uploads: Callable[[], DataFrame]):
         self.master_path = master_path
+        self.waiting_path = waiting_path
+        self.uploads = uploads
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from scrubline.plans.jobs import merge_into_master
+        from scrubline.plans.jobs import master_rows, merge_into_master
 
-        merge_into_master(batch.sparkSession, self.master_path, batch)
+        spark = batch.sparkSession
+        earlier = read_if_any(spark, os.path.join(self.waiting_path, f"batch={batch_id - 1}"))
+        lines = batch if earlier is None else batch.unionByName(earlier)
+        uploads = self.uploads()
+        lines.join(uploads, "upload_id", "left_anti").select(batch.columns).write.mode("overwrite").parquet(
+            os.path.join(self.waiting_path, f"batch={batch_id}")
+        )
+        merge_into_master(spark, self.master_path, master_rows(lines, uploads))
 
 
 def start_master_upsert(
     sources: dict[str, DataFrame],
-    uploads: DataFrame,
+    uploads: Callable[[], DataFrame],
     master_path: str,
     checkpoint: str,
     as_of=None,
@@ -96,17 +114,16 @@ def start_master_upsert(
 ):
     """Start the query that keeps the student master current from record streams.
 
-    ``uploads`` is a static table of upload notifications (one row per
-    upload); each streamed line joins it for its upload's event time.
+    ``uploads`` reads the upload log as it is now, one row per upload; each
+    line takes its upload's event time from it.
     """
-    from scrubline.plans.jobs import master_rows
+    from scrubline.plans.jobs import master_lines
 
-    parts = [
-        master_rows(clean(record_stream(s, c), PROFILES[c], as_of), uploads, c) for c, s in sources.items()
-    ]
+    parts = [master_lines(clean(record_stream(s, c), PROFILES[c], as_of), c) for c, s in sources.items()]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    writer = rows.writeStream.foreachBatch(MasterUpsert(master_path)).option("checkpointLocation", checkpoint)
+    sink = MasterUpsert(master_path, f"{master_path}-waiting", uploads)
+    writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

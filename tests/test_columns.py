@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scrubline.functions import categories as cat
 from scrubline.functions import dates
 from scrubline.functions import numbers as num
+from scrubline.functions import text
 
 D = dt.date
 
@@ -166,3 +167,9 @@ def test_age_rules(spark):
     got = [tuple(r) for r in df.select(dates.age_from_number(F.col("y"), born),
                                         dates.age_from_date(F.col("y"), born)).collect()]
     assert got == [(24.0, 24), (24.0, None), (None, 24), (-1976.0, None), (None, None), (None, None)]
+
+
+def test_exact_patterns_refuse_a_final_newline(spark):
+    df = spark.createDataFrame([("123456789012", "1997-03-05"), ("123456789012\n", "1997-03-05\n")], "prn string, dob string")
+    rows = df.select(text.is_valid_prn(F.col("prn")).alias("ok"), dates.iso_to_date(F.col("dob")).isNotNull().alias("date")).collect()
+    assert [tuple(r) for r in rows] == [(True, True), (False, False)]

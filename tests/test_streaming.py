@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
-from scrubline.plans import jobs
+from scrubline.plans import jobs, streams
 from scrubline.sources.tables import read_stream, read_table, read_table_stream, read_uploads
 from scrubline.streaming.arrivals import UPLOADS_SCHEMA, read_events, start_arrival_stream
-from scrubline.streaming.records import start_master_upsert, start_placement_totals
+from scrubline.streaming.records import MasterUpsert, start_master_upsert, start_placement_totals
 
 
 def _fresh(spark, name):
@@ -22,7 +23,7 @@ def test_arrivals_emit_each_key_once_across_restarts(spark, sf001):
     root = _fresh(spark, "arrivals")
     events, ck = os.path.join(root, "events"), os.path.join(root, "ck")
     for _ in range(2):
-        start_arrival_stream(spark, read_stream(spark, sf001, UPLOADS_SCHEMA, "uploads.parquet"), events, ck)\
+        start_arrival_stream(spark, read_table_stream(spark, sf001, "uploads", UPLOADS_SCHEMA), events, ck)\
             .awaitTermination()
     got = read_events(spark, events)
     up = read_table(spark, sf001, "uploads").where(F.col("object_key").endswith(".csv"))
@@ -63,10 +64,62 @@ def test_streamed_master_equals_batch_master_in_any_batching(spark, sf0001):
     master = os.path.join(root, "master")
     for _ in range(2):
         sources = {
-            c: read_stream(spark, p, read_table(spark, sf0001, f"{c}_records").schema) for c, p in parts.items()
+            c: read_stream(spark, p, read_table(spark, sf0001, f"{c}_records").schema, 1) for c, p in parts.items()
         }
-        start_master_upsert(sources, read_uploads(spark, sf0001), master, os.path.join(root, "ck"),
+        start_master_upsert(sources, lambda: read_uploads(spark, sf0001), master, os.path.join(root, "ck"),
                             "2025-01-15").awaitTermination()
     streamed = jobs.read_master(spark, master)
     batch = jobs.upsert_student_master(spark, sf0001)
     assert spark_rows(streamed) == spark_rows(batch)
+
+
+def _upload(upload_id, key, hour):
+    """A made-up notification."""
+    at = dt.datetime(2024, 5, 1, hour)
+    return (upload_id, key, at, at, 10, "tag", "PRN")
+
+
+def test_late_notification_of_an_earlier_creation_wins(spark):
+    root = _fresh(spark, "late")
+    table, events, ck = os.path.join(root, "uploads.parquet"), os.path.join(root, "events"), os.path.join(root, "ck")
+    handed = []
+    for rows in ([_upload(9, "incoming/dac/a.csv", 5)], [_upload(3, "incoming/dac/a.csv", 1), _upload(4, "incoming/dac/b.csv", 2)]):
+        spark.createDataFrame(rows, UPLOADS_SCHEMA).coalesce(1).write.mode("append").parquet(table)
+        start_arrival_stream(
+            spark, read_table_stream(spark, root, "uploads", UPLOADS_SCHEMA), events, ck,
+            on_events=lambda _, new: handed.extend(e["upload_id"] for e in new),
+        ).awaitTermination()
+    assert {(r["object_key"], r["upload_id"]) for r in read_events(spark, events).collect()} == {
+        ("incoming/dac/a.csv", 3), ("incoming/dac/b.csv", 4)
+    }
+    assert handed == [9, 4]
+
+
+def test_tables_stored_as_folders_stream_like_files(spark, sf0001):
+    root = _fresh(spark, "folders")
+    for name in ("uploads", "dac_records", "dbda_records"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(os.path.join(root, f"{name}.parquet"))
+    for job in (streams.watch_csv_arrivals, streams.stream_placement_totals):
+        assert spark_rows(job(spark, root)) == spark_rows(job(spark, sf0001))
+
+
+def _master_line(spark, prn, upload_id, name):
+    """A made-up line as the master keeps it."""
+    empty = {c: None for c in jobs.MASTER_COLUMNS}
+    row = {"course": "dac", "PRN": prn, "upload_id": upload_id, "line_no": 2, **empty, "Name": name}
+    return spark.createDataFrame([tuple(row.values())], ", ".join(
+        f"{c} {'bigint' if c == 'upload_id' else 'int' if c == 'line_no' else 'string'}" for c in row
+    ))
+
+
+def test_master_keeps_one_row_per_student_and_waits_for_uploads(spark):
+    root = _fresh(spark, "waiting")
+    known = [_upload(1, "incoming/dac/a.csv", 1)]
+    sink = MasterUpsert(os.path.join(root, "master"), os.path.join(root, "waiting"), lambda: spark.createDataFrame(known, UPLOADS_SCHEMA))
+    sink(_master_line(spark, "081234567890", 1, "first"), 0)
+    sink(_master_line(spark, "081234567890", 2, "second"), 1)
+    read = lambda: [(r["PRN"], r["Name"]) for r in jobs.read_master(spark, os.path.join(root, "master")).collect()]
+    assert read() == [("081234567890", "first")]
+    known.append(_upload(2, "incoming/dac/b.csv", 2))
+    sink(_master_line(spark, "190000000001", 1, "other"), 2)
+    assert sorted(read()) == [("081234567890", "second"), ("190000000001", "other")]
