@@ -22,6 +22,8 @@ from scrubline.sources.tables import read_table
 
 #: Score from which a text counts as good.
 GOOD_SCORE = 0.7
+#: Score below which a corpus filter drops a text: one that is more likely bad than good.
+BAD_SCORE = 0.5
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 
@@ -160,4 +162,4 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the classifier, trained on all labels, does not reject; same columns."""
     model = fit_quality(docs, read_table(spark, base, "labels"))
-    return docs.where(quality_score(model, F.col("text")) >= GOOD_SCORE)
+    return docs.where(quality_score(model, F.col("text")) >= BAD_SCORE)
