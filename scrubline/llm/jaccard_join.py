@@ -21,6 +21,7 @@ component.  The last pass takes every such pair, so no component is split.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,18 @@ _COUNT_BLOCK = 1 << 21
 _FEW = 500
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Spark hands texts to Python in batches of few rows meanwhile, which bounds what both hold."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(_FEW))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), _FEW):
@@ -291,9 +304,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     the component of its copies that have one, else null.  Shingles and sets
     are compared by 64-bit hashes.
     """
-    spark = docs.sparkSession
-    shared_root(spark)
+    shared_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    with _small_batches(docs.sparkSession):  # all that reads texts runs here
+        return _grouped(docs, width, percent)
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    spark = docs.sparkSession
     frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, width))
     prefixes = stored(_prefixes(docs, width, percent, frequent), JOB)
 

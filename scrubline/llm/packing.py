@@ -27,7 +27,7 @@ WINDOW = 4096
 #: Token that ends every document.
 END_ID = 2
 #: Tokens of documents that one index holds.
-SHARD_TOKENS = 4 << 20
+SHARD_TOKENS = 2 << 20
 #: BM25 searches with the tokens of a document that weigh most.
 QUERY_TOKENS = 48
 K1, B = 1.2, 0.75

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers
 
 #: Different words whose ids a worker keeps, at about 200 bytes each.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 200_000
 #: Signs that end a word are tokens of their own, so they may stand apart.  Accents stay with their letter.
 _WORD_END = r"(\pL)([^\s\pL\pN\pM]+)(\s)"
 
