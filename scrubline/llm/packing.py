@@ -1,7 +1,9 @@
 """Pack documents into training sequences next to lexically similar ones.
 
-Documents are spread over shards, each with an inverted index of its own that
-ranks by BM25.  A sequence starts with a document that is not used yet; the
+Documents are sorted by their most telling tokens, so that similar ones meet
+wherever they are stored, and cut into shards.  Each shard has an inverted
+index that ranks by BM25, with token frequencies and the mean length of all
+documents.  A sequence starts with a document that is not used yet; the
 index returns its nearest unused neighbours, which fill the rest.  The last
 one is cut where the sequence ends, and what is left of it starts the next
 sequence, so only the last sequence of a task is not full.
@@ -22,55 +24,82 @@ from pyspark.sql import functions as F
 
 from scrubline.llm.word_tokens import word_tokenizer
 from scrubline.sources.tables import read_table
+from scrubline.sources.workspace import stored
 
 WINDOW = 4096
 #: Token that ends every document.
 END_ID = 2
 #: Tokens of documents that one index holds.
 SHARD_TOKENS = 2 << 20
-#: BM25 searches with the tokens of a document that weigh most.
-QUERY_TOKENS = 48
+#: Telling tokens of a document that decide where it is sorted; the later ones part the many that share the first.
+KEY_TOKENS = 4
+#: Tokens that at least one in so many documents of an index hold are kept as a row for all its documents.
+COMMON = 8
 K1, B = 1.2, 0.75
 
 _PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
+@dataclass
+class Collection:
+    """What BM25 has to know of all documents: how telling each token is, and the mean length."""
+
+    rarity: np.ndarray
+    mean_length: float
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """BM25 weight of tokens that documents of ``lengths`` hold ``counts`` times."""
+        norm = K1 * (1 - B + B * lengths / self.mean_length)
+        return (self.rarity[terms] * counts * (K1 + 1) / (counts + norm)).astype(np.float32)
+
+    def sort_key(self, ids: np.ndarray) -> bytes:
+        """The tokens of a document that weigh most, heaviest first."""
+        terms, counts = np.unique(ids, return_counts=True)
+        weights = self.weights(terms, counts, len(ids))
+        best = np.argsort(-weights, kind="stable")[:KEY_TOKENS]
+        return terms[best[weights[best] > 0]].astype(">u4").tobytes()
+
+
 class LexicalIndex:
     """An inverted index over token ids that ranks documents by BM25."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], collection: Collection):
         found = [np.unique(d, return_counts=True) for d in docs]
-        sizes = np.array([len(t) for t, _ in found])
+        owners = np.repeat(np.arange(len(docs), dtype=np.int32), [len(t) for t, _ in found])
         terms = np.concatenate([t for t, _ in found])
-        counts = np.concatenate([c for _, c in found]).astype(np.float32)
-        owners = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
         lengths = np.array([len(d) for d in docs], np.float32)
-        n_with = np.bincount(terms)
-        # Tokens that more than half of the documents hold tell nothing: their weight would not be positive.
-        rarity = np.log(np.maximum((len(docs) - n_with + 0.5) / (n_with + 0.5), 1)).astype(np.float32)
-        norm = K1 * (1 - B + B * lengths / lengths.mean())
-        weights = rarity[terms] * counts * (K1 + 1) / (counts + norm[owners])
+        weights = collection.weights(terms, np.concatenate([c for _, c in found]), lengths[owners])
+        telling = weights > 0
+        owners, terms, weights = owners[telling], terms[telling], weights[telling]
         self._n = len(docs)
-        self._own = np.append(0, np.cumsum(sizes))
-        self._terms, self._by_doc = terms, weights
-        order = np.argsort(terms, kind="stable")
+        self._terms = terms
+        self._own = np.append(0, np.cumsum(np.bincount(owners, minlength=len(docs))))
+        n_with = np.bincount(terms, minlength=1)
+        common = np.flatnonzero(n_with * COMMON >= max(len(docs), COMMON))
+        self._row = np.full(len(n_with), -1, np.int32)
+        self._row[common] = np.arange(len(common))
+        self._common = np.zeros((len(common), len(docs)), np.float32)
+        rows = self._row[terms]
+        self._common[rows[rows >= 0], owners[rows >= 0]] = weights[rows >= 0]
+        rare = np.flatnonzero(rows < 0)
+        order = rare[np.argsort(terms[rare], kind="stable")]
         self._owners, self._weights = owners[order], weights[order]
+        n_with[common] = 0
         self._ends = np.cumsum(n_with)
         self._starts = self._ends - n_with
 
-    def neighbours(self, doc: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share a telling token with ``doc``, best first."""
-        own = slice(self._own[doc], self._own[doc + 1])
-        weights = self._by_doc[own]
-        best = np.argsort(-weights, kind="stable")[:QUERY_TOKENS]
-        query = self._terms[own][best[weights[best] > 0]]
-        if not len(query):
-            return query
+    def neighbours(self, doc: int, used: np.ndarray, most: int) -> np.ndarray:
+        """The ``most`` best unused documents that share a telling token with ``doc``, best first."""
+        query = self._terms[self._own[doc]:self._own[doc + 1]]
+        rows = self._row[query]
+        query = query[rows < 0]
         sizes = self._ends[query] - self._starts[query]
         at = np.repeat(self._ends[query] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        scores = np.bincount(self._owners[at], self._weights[at], self._n)
+        scores = np.bincount(self._owners[at], self._weights[at], self._n) + self._common[rows[rows >= 0]].sum(axis=0)
         scores[used] = 0
         near = np.flatnonzero(scores)
+        if len(near) > most:
+            near = near[np.argpartition(-scores[near], most - 1)[:most]]
         return near[np.argsort(-scores[near], kind="stable")]
 
 
@@ -80,6 +109,7 @@ class Packer:
 
     first_sequence: int
     with_ids: bool
+    collection: Collection
     filled: int = 0
     rows: list[tuple] = field(default_factory=list)
 
@@ -98,7 +128,7 @@ class Packer:
 
     def pack(self, doc_ids: list[int | None], docs: list[np.ndarray]) -> None:
         """Place every token of a shard's documents."""
-        index = LexicalIndex(docs)
+        index = LexicalIndex(docs, self.collection)
         used = np.zeros(len(docs), bool)
         for seed in range(len(docs)):
             current: int | None = None if used[seed] else seed
@@ -108,7 +138,8 @@ class Packer:
                 # A document longer than what is left runs on over as many sequences as it needs.
                 while start < len(docs[current]):
                     start = self.put(doc_ids[current], docs[current], start, WINDOW)
-                near = iter(index.neighbours(current, used)) if self.filled else iter(())
+                # Every document has a token at least, so no more of them are needed than tokens fit.
+                near = iter(index.neighbours(current, used, WINDOW - self.filled)) if self.filled else iter(())
                 current = None
                 for other in near:
                     if len(docs[other]) > WINDOW - self.filled:
@@ -130,6 +161,61 @@ class Packer:
         return pa.RecordBatch.from_arrays(columns, names)
 
 
+def _to_bytes(ids: np.ndarray) -> bytes:
+    """Ids as bytes, all lower halves first: the upper ones are mostly zero and compress to nothing."""
+    return ids.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
+
+
+def _from_bytes(column: pa.Array) -> list[np.ndarray]:
+    halves = (np.frombuffer(value.as_buffer(), "<u2").reshape(2, -1) for value in column)
+    return [low | high.astype(np.uint32) << 16 for low, high in halves]
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            yield batch.slice(at, 500)
+
+
+def _encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id``, ``doc_tokens`` and ``ids`` of every document, stored; ``row`` tells repeated rows apart."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = word_tokenizer(tokenizer)
+        for part in _parts(batches):
+            ids = [np.append(x, np.uint32(END_ID)) for x in tokens.encode(part.column("text"))]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(map(_to_bytes, ids), pa.binary())],
+                ["doc_id", "doc_tokens", "ids"],
+            )
+
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    coded = rows.mapInArrow(encode, "doc_id bigint, doc_tokens bigint, ids binary")
+    return stored(coded.withColumn("row", F.monotonically_increasing_id()), "packing")
+
+
+def _collection(coded: DataFrame) -> Collection:
+    """Count over all documents; the driver gets one row for each token of the vocabulary."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_with = np.zeros(1, np.int64)
+        for part in _parts(batches):
+            found = np.bincount(np.concatenate([np.unique(x) for x in _from_bytes(part.column("ids"))]), minlength=len(n_with))
+            found[:len(n_with)] += n_with
+            n_with = found
+        terms = np.flatnonzero(n_with)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(n_with[terms])], ["term", "n_with"])
+
+    counted = coded.select("ids").mapInArrow(count, "term bigint, n_with bigint").groupBy("term").agg(F.sum("n_with")).collect()
+    n_docs, mean_length = coded.agg(F.count("*"), F.avg("doc_tokens")).first()
+    terms, n_with = np.array(counted, np.int64).reshape(-1, 2).T
+    rarity = np.zeros(terms.max(initial=0) + 1, np.float32)
+    # Tokens that more than half of the documents hold tell nothing: their weight would not be positive.
+    rarity[terms] = np.log(np.maximum((n_docs - n_with + 0.5) / (n_with + 0.5), 1))
+    return Collection(rarity, mean_length or 1.0)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> DataFrame:
     """Cut ``docs`` into pieces that fill sequences of ``WINDOW`` tokens.
 
@@ -141,23 +227,28 @@ def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Da
     ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and, if wanted,
     the ``ids``.  Repeated rows are documents of their own.
 
-    Shards follow the partitions of ``docs``: each task indexes as many
-    documents at once as hold ``SHARD_TOKENS`` tokens, and nothing is shuffled.
+    Neighbours are searched with all telling tokens of a document, in its own
+    shard: ``SHARD_TOKENS`` tokens of documents that follow each other when all
+    are sorted by their most telling tokens.
     """
+    coded = _encoded(docs, tokenizer)
+    collection = _collection(coded)
+
+    def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            keys = pa.array(map(collection.sort_key, _from_bytes(part.column("ids"))), pa.binary())
+            yield pa.RecordBatch.from_arrays([*part.columns, keys], [*part.schema.names, "key"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(TaskContext.get().partitionId() << 33, with_ids)
-        tokens = word_tokenizer(tokenizer)
+        packer = Packer(TaskContext.get().partitionId() << 33, with_ids, collection)
         doc_ids: list[int | None] = []
         held: list[np.ndarray] = []
         size = 0
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                doc_ids += part.column("doc_id").to_pylist()
-                for ids in tokens.encode(part.column("text")):
-                    held.append(np.append(ids, np.uint32(END_ID)))
-                    size += len(held[-1])
+        for part in _parts(batches):
+            for doc_id, ids in zip(part.column("doc_id").to_pylist(), _from_bytes(part.column("ids")), strict=True):
+                doc_ids.append(doc_id)
+                held.append(ids)
+                size += len(ids)
                 if size >= SHARD_TOKENS:
                     packer.pack(doc_ids, held)
                     yield packer.take()
@@ -166,8 +257,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Da
             packer.pack(doc_ids, held)
             yield packer.take()
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return rows.mapInArrow(pack, _PIECE + ", ids array<int>" * with_ids)
+    keyed = coded.select("doc_id", "row", "ids").mapInArrow(with_key, "doc_id bigint, row bigint, ids binary, key binary")
+    # Among documents with equal keys the row decides, so that a large group of them is spread as well.
+    ordered = keyed.repartitionByRange("key", "row").sortWithinPartitions("key", "row")
+    return ordered.select("doc_id", "ids").mapInArrow(pack, _PIECE + ", ids array<int>" * with_ids)
 
 
 def tokenizer_path(folder: str | None = None) -> str:

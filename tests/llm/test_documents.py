@@ -171,6 +171,30 @@ def test_packing_gives_every_token_back_once(spark):
     assert packing.pack_documents(_documents(spark, []), path).count() == 0
 
 
+def test_packing_brings_similar_documents_together_from_anywhere(spark, monkeypatch):
+    """Made-up pairs of similar texts; the two of a pair are stored far apart, and an index holds a few pairs only."""
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 20_000)
+    rng = random.Random(9)
+    firsts, seconds = [], []
+    for i in range(40):
+        own = [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(12)]
+        for half, number in ((firsts, i), (seconds, 100 + i)):
+            half.append((number, " ".join(rng.choice(own) for _ in range(400))))
+    docs = _documents(spark, firsts).coalesce(1).union(_documents(spark, seconds[::-1]).coalesce(1))
+    pieces = packing.pack_documents(docs, packing.tokenizer_path(), with_ids=False).toPandas()
+    sequences = pieces.groupby("doc_id")["sequence_id"].agg(set)
+    assert sum(bool(sequences[i] & sequences[100 + i]) for i in range(40)) >= 30
+
+
+def test_packing_searches_with_all_telling_tokens():
+    """One document shares the heaviest token with the first, the other a hundred lighter ones."""
+    rarity = np.ones(400, np.float32)
+    rarity[0] = 5
+    docs = [np.arange(150), np.array([0, *range(200, 349)]), np.array([*range(50, 150), *range(350, 400)])]
+    index = packing.LexicalIndex(docs, packing.Collection(rarity, 150.0))
+    assert list(index.neighbours(0, np.array([True, False, False]), 9)) == [2, 1]
+
+
 def test_leaks_are_found_in_any_order(spark):
     rng = random.Random(7)
     item = _prose(rng, 40).split()
