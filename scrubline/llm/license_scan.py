@@ -85,7 +85,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     )
     key = ["doc_id", "content", "n_words"]
     diagonals = met.groupBy(*key, "template", "label", "phrase", "n_pairs", (F.col("at") - F.col("place")).alias("start")) \
-        .agg(F.count("place").alias("votes"))
+        .agg(F.count_distinct("place").alias("votes"))  # a repeated row votes for the same places again
     order = Window.partitionBy(*key, "template").orderBy("start")
     apart = F.coalesce(F.col("start") - F.lag("start").over(order) > F.when(F.col("phrase"), 0).otherwise(NEIGHBOUR), F.lit(True))
     spans = diagonals.withColumn("span", F.sum(apart.cast("int")).over(order)) \

@@ -152,6 +152,15 @@ def test_license_phrases_and_notices(spark):
     assert found[800]["score"] < 1
 
 
+def test_repeated_rows_are_scanned_as_one_text(spark):
+    """Made-up texts, each stored twice: a phrase, part of a phrase and less than half of a notice."""
+    texts = [(1, "under the MIT License here"), (2, "the general public may enter"), (3, "permission is hereby granted free of charge to all")]
+    once = license_scan.scan_licenses(_documents(spark, texts)).collect()
+    twice = license_scan.scan_licenses(_documents(spark, texts * 2)).collect()
+    assert sorted(twice) == sorted(once)
+    assert {r["doc_id"]: (r["n_base"], r["base_labels"], r["labels"]) for r in twice} == {1: (1, "mit", "mit"), 2: (0, "", ""), 3: (0, "", "")}
+
+
 def test_packing_gives_every_token_back_once(spark):
     path = packing.tokenizer_path()
     rng = random.Random(6)
