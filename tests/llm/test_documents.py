@@ -189,7 +189,8 @@ def test_packing_brings_similar_documents_together_from_anywhere(spark, monkeypa
         own = [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(12)]
         for half, number in ((firsts, i), (seconds, 100 + i)):
             half.append((number, " ".join(rng.choice(own) for _ in range(400))))
-    docs = _documents(spark, firsts).coalesce(1).union(_documents(spark, seconds[::-1]).coalesce(1))
+    rows = [(i, t, "en", 1, "x") for i, t in firsts + seconds[::-1]]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), DOCS)
     pieces = packing.pack_documents(docs, packing.tokenizer_path(), with_ids=False).toPandas()
     sequences = pieces.groupby("doc_id")["sequence_id"].agg(set)
     assert sum(bool(sequences[i] & sequences[100 + i]) for i in range(40)) >= 30
