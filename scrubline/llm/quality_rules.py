@@ -25,8 +25,6 @@ MOST_REPEATED = 50
 #: Share of good texts of a language that the rules may reject, and the confidence of that promise.
 FALSE_REJECTION = 0.03
 CONFIDENCE = 0.95
-#: Only languages with at least this part of all good labels get cutoffs, so there are no more than so many.
-MOST_STRATA = 1000
 #: Cutoffs that are tried for every rule, from strict to lax.
 CUTOFFS = tuple(round(0.02 * i, 2) for i in range(1, 51))
 
@@ -126,12 +124,9 @@ def certified_cutoffs(
         F.sum(F.when(F.col("level") < F.col("s.step"), F.col("bad")).otherwise(0)).alias("missed"),
     )
     allowed = false_rejection / len(rules)
-    totals = tests.agg(
-        (F.count_distinct("stratum") * len(rules)).alias("families"),
-        (F.sum("n") / len(rules) / len(CUTOFFS) / MOST_STRATA).alias("least"),
-    )
+    totals = tests.agg((F.count_distinct("stratum") * len(rules)).alias("families"))
     # More losses than expected can't pass, so their long sums are never made.
-    proven = tests.join(F.broadcast(totals)).where(F.col("n") >= F.col("least")).where(F.col("lost") <= F.col("n") * allowed).where(
+    proven = tests.join(F.broadcast(totals)).where(F.col("lost") <= F.col("n") * allowed).where(
         _chance_of_at_most(F.col("lost"), F.col("n"), allowed) <= (1 - confidence) / F.col("families")
     )
     best = proven.groupBy("stratum", "rule").agg(
@@ -152,12 +147,9 @@ def _rejected() -> Column:
 
 
 def apply_rules(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """``measured`` with ``rejected``; a language without proven cutoffs rejects nothing.
-
-    ``cutoffs`` has at most ``MOST_STRATA`` rows, which is why it is broadcast.
-    """
+    """``measured`` with ``rejected``; a language without proven cutoffs rejects nothing."""
     named = measured.withColumn("stratum", F.coalesce("lang", F.lit("")))
-    judged = named.join(F.broadcast(cutoffs), "stratum", "left").withColumn("rejected", _rejected())
+    judged = named.join(cutoffs, "stratum", "left").withColumn("rejected", _rejected())
     return judged.drop("stratum", *[f"{name}_from" for name in rule_values()])
 
 
@@ -169,7 +161,9 @@ def document_rules(spark: SparkSession, base: str) -> DataFrame:
     """Text statistics of every document and whether the base limits and the proven rules keep it."""
     docs = read_table(spark, base, "documents").select("doc_id", "lang", "text")
     measured = stored(with_text_statistics(docs, ["doc_id", "lang"]), "quality_rules")
-    judged = apply_rules(measured, certified_cutoffs(_labelled(measured, spark, base)))
+    # Stored, so that Spark knows how small the cutoffs are when it plans the join.
+    cutoffs = stored(certified_cutoffs(_labelled(measured, spark, base)), "quality_rules")
+    judged = apply_rules(measured, cutoffs)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

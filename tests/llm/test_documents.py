@@ -248,6 +248,18 @@ def test_cutoffs_need_proof(spark):
     assert {(r["lang"], r["quality"]): r["share"] for r in judged} == {("en", 0): 1, ("en", 1): 0, ("fr", 0): 0, ("fr", 1): 0}
 
 
+def test_languages_with_few_of_all_labels_get_cutoffs(spark):
+    """Made up: one language has over a thousand times the labels of the other, which has enough for a proof."""
+    lang = F.when(F.col("id") < 1400, "fr").otherwise("en").alias("lang")
+    quality = (F.col("id") % 2).alias("quality")
+    measured = spark.range(1_500_000).select(
+        lang, quality, F.lit(100).alias("n_words"), F.lit(500).alias("word_chars"),
+        F.when(quality == 0, 400).otherwise(0).alias("n_symbols"), F.lit(0).alias("n_dup_lines"), F.lit(0).alias("n_repeat_words"),
+    )
+    found = {r["stratum"]: r["symbols_from"] for r in quality_rules.certified_cutoffs(measured).collect()}
+    assert found["en"] and found["fr"]
+
+
 def test_pipeline_over_small_tables(spark, tmp_path):
     import corpus_pipeline
 
