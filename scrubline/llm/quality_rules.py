@@ -157,6 +157,14 @@ def _labelled(measured: DataFrame, spark: SparkSession, base: str) -> DataFrame:
     return measured.join(read_table(spark, base, "labels").select("doc_id", "quality"), "doc_id")
 
 
+def _short() -> Column:
+    return F.col("n_words") < LEAST_WORDS
+
+
+def _repetitive() -> Column:
+    return 100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")
+
+
 def document_rules(spark: SparkSession, base: str) -> DataFrame:
     """Text statistics of every document and whether the base limits and the proven rules keep it."""
     docs = read_table(spark, base, "documents").select("doc_id", "lang", "text")
@@ -164,7 +172,7 @@ def document_rules(spark: SparkSession, base: str) -> DataFrame:
     # Stored, so that Spark knows how small the cutoffs are when it plans the join.
     cutoffs = stored(certified_cutoffs(_labelled(measured, spark, base)), "quality_rules")
     judged = apply_rules(measured, cutoffs)
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    failed = _short() | _repetitive()
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & ~F.col("rejected")).alias("kept"),
@@ -172,12 +180,12 @@ def document_rules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_rejected_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that no proven rule rejects; same columns.
+    """Documents that neither a proven rule nor the limit on repetition rejects; same columns.
 
-    The fixed limits on length and repetition are not applied, as nothing
-    proves that they spare good documents.
+    Short documents are not judged by their length or repetition, as most of
+    them are good.
     """
     measured = stored(with_text_statistics(docs, ["doc_id", "lang"]), "quality_rules")
     cutoffs = stored(certified_cutoffs(_labelled(measured, spark, base)), "quality_rules")
     whole = with_text_statistics(docs.select(F.struct("*").alias("row"), "lang", "text"), ["row", "lang"])
-    return apply_rules(whole, cutoffs).where("not rejected").select("row.*")
+    return apply_rules(whole, cutoffs).where(~F.col("rejected") & (_short() | ~_repetitive())).select("row.*")

@@ -260,6 +260,16 @@ def test_languages_with_few_of_all_labels_get_cutoffs(spark):
     assert found["en"] and found["fr"]
 
 
+def test_repetitive_documents_are_dropped_without_proof(spark, tmp_path):
+    """Made-up texts and too few labels for a cutoff; a short text may repeat itself."""
+    rng = random.Random(10)
+    docs = _documents(spark, [(1, "buy it now " * 30), (2, _prose(rng, 90)), (3, "la la la la la la"), *ODD])
+    spark.createDataFrame([(1, 0), (2, 1)], "doc_id bigint, quality int").write.parquet(os.path.join(tmp_path, "labels.parquet"))
+    kept = quality_rules.drop_rejected_documents(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert Counter(r["doc_id"] for r in kept.collect()) == Counter([2, 3, *(i for i, _ in ODD)])
+
+
 def test_pipeline_over_small_tables(spark, tmp_path):
     import corpus_pipeline
 
