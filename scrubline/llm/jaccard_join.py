@@ -345,8 +345,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     """One document of each group of near-duplicates, that with the smallest id; same columns.
 
     Documents are near-duplicates by five-word shingles and a similarity of
-    0.8.  Of repeated rows one stays; a row without an id stays otherwise.
+    0.8.  Of repeated rows one stays.  Texts that share an id are judged apart,
+    and a row without an id stays only if no copy has one.
     """
-    groups = near_duplicates(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(stored(copies, JOB), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    key = F.xxhash64("doc_id", "text")
+    groups = stored(near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id"), JOB)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    kept = docs.select(key.alias("key"), "doc_id").join(groups.distinct(), "key").groupBy("component_id").agg(first.alias("first"))
+    copies = groups.select("key").distinct().join(kept.select("first.key"), "key", "left_anti")
+    left = docs.join(stored(copies, JOB), key == F.col("key"), "left_anti")
+    return left.select(docs.columns).dropDuplicates(["doc_id", "text"])

@@ -90,6 +90,14 @@ def test_drop_near_duplicates_keeps_one_of_each_group(spark):
     assert 2 not in ids and 904 not in ids
 
 
+def test_drop_near_duplicates_judges_each_text_of_an_id(spark):
+    """Made-up rows: an id with a copy and a text of its own, and copies without an id."""
+    rows = [(1, "a b c d e f g"), (2, "A b c d e f g"), (2, "only this row has these words"), (None, "a b c d e f G"),
+            (None, "h i j k l m n"), (None, "H i j k l m n")]
+    kept = [(r["doc_id"], r["text"].lower()) for r in jaccard_join.drop_near_duplicates(spark, _documents(spark, rows), "").collect()]
+    assert Counter(kept) == Counter([(1, "a b c d e f g"), (2, "only this row has these words"), (None, "h i j k l m n")])
+
+
 def _labelled_prose(spark, n):
     """Made up: good texts use one vocabulary, bad ones another."""
     rng = random.Random(3)
