@@ -188,4 +188,6 @@ def drop_rejected_documents(spark: SparkSession, docs: DataFrame, base: str) ->
     measured = stored(with_text_statistics(docs, ["doc_id", "lang"]), "quality_rules")
     cutoffs = stored(certified_cutoffs(_labelled(measured, spark, base)), "quality_rules")
     whole = with_text_statistics(docs.select(F.struct("*").alias("row"), "lang", "text"), ["row", "lang"])
-    return apply_rules(whole, cutoffs).where(~F.col("rejected") & (_short() | ~_repetitive())).select("row.*")
+    # One value, as Spark would move a condition on the statistics alone below the join and compute them again.
+    dropped = F.greatest("rejected", ~_short() & _repetitive())
+    return apply_rules(whole, cutoffs).where(~dropped).select("row.*")
