@@ -15,22 +15,32 @@ from scrubline.functions.categories import clean_grade
 from scrubline.functions.numbers import to_double_plain, to_int_lenient
 
 
-def _fold(name: str) -> str:
-    return name.replace("_", "").lower()
+#: Other spellings of columns in CSV headers, as they begin.
+SYNONYMS = {"10th": "tenth", "12th": "twelfth"}
+
+
+def fold_name(name: str) -> str:
+    """What all spellings of a column name have in common: no case, no underscores, no synonyms."""
+    folded = name.replace("_", "").lower()
+    for other, usual in SYNONYMS.items():
+        if folded.startswith(other):
+            return usual + folded[len(other):]
+    return folded
 
 
 def with_header_names(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Rename columns to the given spellings, matching case and underscores loosely.
 
     CSV headers and stored tables spell the same column differently
-    (``CCATrank``, ``ccat_rank``; ``aptigrade``, ``apti_grade``).  A column
-    whose name equals one of ``names`` ignoring case and underscores takes
-    that spelling; other columns keep theirs.  Order is unchanged.
+    (``CCATrank``, ``ccat_rank``; ``aptigrade``, ``apti_grade``;
+    ``10th_percentage``, ``tenth_percentage``).  A column whose name equals
+    one of ``names`` but for case, underscores and ``SYNONYMS`` takes that
+    spelling; other columns keep theirs.  Order is unchanged.
     """
-    wanted = {_fold(n): n for n in names}
+    wanted = {fold_name(n): n for n in names}
     cols = []
     for c in df.columns:
-        target = wanted.get(_fold(c), c)
+        target = wanted.get(fold_name(c), c)
         cols.append(F.col(f"`{c}`").alias(target) if target != c else F.col(f"`{c}`"))
     return df.select(*cols)
 

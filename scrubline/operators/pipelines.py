@@ -56,6 +56,7 @@ class Profile:
     name: str
     header: tuple[str, ...]
     grade_column: str
+    file_grade_column: str
     int_contains: tuple[str, ...]
     int_equals: tuple[str, ...]
     rescale: Callable[[Column], Column]
@@ -72,11 +73,17 @@ class Profile:
     def required(self) -> tuple[str, ...]:
         return _REQUIRED_COMMON + (self.grade_column,) + self.extra_required
 
+    @property
+    def file_required(self) -> tuple[str, ...]:
+        """The required columns as the course's CSV files spell them."""
+        return _REQUIRED_COMMON + (self.file_grade_column,) + self.extra_required
+
 
 DAC = Profile(
     name="dac",
     header=DAC_HEADER,
     grade_column="Project_Grade",
+    file_grade_column="Project_Grade",
     int_contains=("_Theory", "_Lab", "_Total"),
     int_equals=("Total",),
     rescale=num.percent_exclusive,
@@ -90,6 +97,7 @@ DBDA = Profile(
     name="dbda",
     header=DBDA_HEADER,
     grade_column="project_grade",
+    file_grade_column="projectgrade",
     int_contains=("Theory", "Lab", "Total"),
     int_equals=(),
     rescale=num.percent_inclusive,

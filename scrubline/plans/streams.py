@@ -11,11 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scrubline.functions.dates import DEFAULT_AS_OF
 from scrubline.plans.jobs import read_master
-from scrubline.plans.uploads import accepted_uploads
 from scrubline.sources.tables import COURSES, read_table_stream, read_uploads
 from scrubline.sources.workspace import new_run_folder
 from scrubline.streaming.arrivals import UPLOADS_SCHEMA, read_events, start_arrival_stream
@@ -54,22 +52,3 @@ def stream_master_upsert(spark: SparkSession, base: str) -> DataFrame:
     )
     q.awaitTermination()
     return read_master(spark, master)
-
-
-JOBS = {"dac": "clean_dac", "dbda": "clean_dbda"}
-
-
-def route_uploads(fates: DataFrame) -> DataFrame:
-    """Per upload: the cleaning job to start and the file path it gets, or why none runs."""
-    job = F.when(F.col("course") == "dac", F.lit(JOBS["dac"])).when(F.col("course") == "dbda", F.lit(JOBS["dbda"]))
-    return fates.select(
-        "upload_id", "object_key", "course", "event_time",
-        F.when(F.col("accepted"), job).alias("job"),
-        F.when(F.col("accepted"), F.col("object_key")).alias("input_path"),
-        F.coalesce(F.col("reason"), F.lit("run")).alias("action"),
-    )
-
-
-def route_upload_to_job(spark: SparkSession, base: str) -> DataFrame:
-    """Which cleaning job runs on each uploaded file, with the path it is started with."""
-    return route_uploads(accepted_uploads(spark, base))
