@@ -23,7 +23,7 @@ from scrubline.plans.uploads import accepted_uploads
 from scrubline.sources.csv import csv_overwrite, csv_scan
 from scrubline.sources.csv import schema_report as _schema_report
 from scrubline.sources.tables import COURSES, read_if_any, read_records, read_uploads
-from scrubline.sources.workspace import new_run_folder
+from scrubline.sources.workspace import new_run_folder, stored
 
 AS_OF = DEFAULT_AS_OF
 
@@ -153,7 +153,7 @@ def master_rows(lines: DataFrame, uploads: DataFrame) -> DataFrame:
 MASTER_SLICES = 8
 
 
-def _partition_of(prn) -> F.Column:
+def partition_of(prn) -> F.Column:
     # The first two PRN digits are the batch year: an upload's lines mostly
     # share one, so a merge rewrites few partitions.  The letters keep Spark
     # from reading the folder names back as numbers.
@@ -162,6 +162,12 @@ def _partition_of(prn) -> F.Column:
     )
 
 
+def overwrite_partitions(rows: DataFrame, path: str) -> None:
+    """Replace the partitions (``course``, ``part``) of the table at ``path`` that ``rows`` has; it may be read from there."""
+    staged = stored(rows, "partition_stage").repartition("course", "part")
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("course", "part").parquet(path)
+
+
 def merge_into_master(spark: SparkSession, master_path: str, updates: DataFrame) -> None:
     """Upsert ``updates`` into the master table at ``master_path``.
 
@@ -173,7 +179,7 @@ def merge_into_master(spark: SparkSession, master_path: str, updates: DataFrame)
     merged partitions are staged in a fresh folder first, because Spark
     cannot overwrite a table it is reading in the same job.
     """
-    updates = latest_per_key(updates, MASTER_KEYS).withColumn("part", _partition_of(F.col("PRN")))
+    updates = latest_per_key(updates, MASTER_KEYS).withColumn("part", partition_of(F.col("PRN")))
     current = read_if_any(spark, master_path)
     if current is None:
         merged = updates
@@ -183,13 +189,7 @@ def merge_into_master(spark: SparkSession, master_path: str, updates: DataFrame)
             current.join(touched, ["course", "part"], "left_semi").unionByName(updates),
             MASTER_KEYS + ["part"],
         )
-    stage = new_run_folder(spark, "master_stage")
-    merged.write.parquet(stage)
-    (
-        spark.read.parquet(stage).repartition("course", "part").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("course", "part").parquet(master_path)
-    )
+    overwrite_partitions(merged, master_path)
 
 
 def read_master(spark: SparkSession, master_path: str) -> DataFrame:
