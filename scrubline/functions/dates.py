@@ -14,7 +14,7 @@ input gives NULL instead of an error.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -116,16 +116,27 @@ def _two_digit_year(value: Column, digits: Column, as_of: _dt.date) -> Column:
     return F.when(digits <= 2, F.lit(base) + F.pmod(value - F.lit(base), F.lit(100))).otherwise(value)
 
 
-def _flexible_core(t: Column, as_of: _dt.date) -> Column:
-    """Month-first parse of lower-cased, trimmed text of three fields."""
-    fields = [F.regexp_extract(t, FLEXIBLE_SHAPE, i) for i in (1, 2, 3)]
-    digits = [F.regexp_extract(f, r"^([0-9]+)", 1) for f in fields]
-    n1, n2, n3 = [x.try_cast("int") for x in digits]
-    m1, m2 = [F.when(f.rlike(r"^[a-z]+$"), _month_number(f)) for f in fields[:2]]
-    nums = (n1, n2, n3)
+def _date_fields(t: Column, text: Column) -> Column:
+    """The three fields of lower-cased, trimmed text, empty if it has another shape, and ``text`` itself."""
+    return F.struct(text.alias("text"), *[F.regexp_extract(t, FLEXIBLE_SHAPE, i).alias(f"f{i}") for i in (1, 2, 3)])
+
+
+def _date_numbers(fields: Column) -> Column:
+    """What each field says: its leading number, that number's digits, and its month if it is a word."""
+    found = [fields["text"].alias("text")]
+    for i in (1, 2, 3):
+        digits = F.regexp_extract(fields[f"f{i}"], r"^([0-9]+)", 1)
+        found += [digits.try_cast("int").alias(f"n{i}"), F.length(digits).alias(f"digits{i}")]
+    return F.struct(*found, *[_month_number(fields[f"f{i}"]).alias(f"m{i}") for i in (1, 2)])
+
+
+def _flexible_date(numbers: Column, as_of: _dt.date) -> Column:
+    """Month-first reading of three fields."""
+    n1, n2, n3 = nums = [numbers[f"n{i}"] for i in (1, 2, 3)]
+    m1, m2 = numbers["m1"], numbers["m2"]
 
     def year(i: int) -> Column:
-        return _two_digit_year(nums[i - 1], F.length(digits[i - 1]), as_of)
+        return _two_digit_year(nums[i - 1], numbers[f"digits{i}"], as_of)
 
     all_num = n1.isNotNull() & n2.isNotNull() & n3.isNotNull()
     name_mid = n1.isNotNull() & m2.isNotNull() & n3.isNotNull()
@@ -162,7 +173,21 @@ def parse_date_flexible(c: Column, as_of: _dt.date | str | None = None) -> Colum
     day-month-year.  Month name first: month-year-day if the second field
     exceeds 31, else month-day-year.  Impossible dates give NULL.
     """
-    return _flexible_core(F.lower(strip_ws(c)), _as_of_date(as_of))
+    return _in_steps(c, flexible_steps(as_of))
+
+
+def _in_steps(c: Column, steps: list[Callable[[Column], Column]]) -> Column:
+    for step in steps:
+        c = step(c)
+    return c
+
+
+def flexible_steps(as_of: _dt.date | str | None = None) -> list[Callable[[Column], Column]]:
+    """:func:`parse_date_flexible` in steps, each of which uses what the one before it gives many times."""
+    return [
+        lambda c: F.lower(strip_ws(c)), lambda t: _date_fields(t, t), _date_numbers,
+        lambda numbers: _flexible_date(numbers, _as_of_date(as_of)),
+    ]
 
 
 _WEEKDAY_PREFIX = r"^(" + "|".join(WEEKDAY_NAMES) + r")(?:\s*,\s*|\s+)"
@@ -180,11 +205,27 @@ def parse_date_free_text(c: Column, as_of: _dt.date | str | None = None) -> Colu
     (day from ``as_of``); a four-digit year alone (month and day from
     ``as_of``).
     """
-    day0 = _as_of_date(as_of)
+    return _in_steps(c, free_text_steps(as_of))
+
+
+def free_text_steps(as_of: _dt.date | str | None = None) -> list[Callable[[Column], Column]]:
+    """:func:`parse_date_free_text` in steps, each of which uses what the one before it gives many times."""
+    def fields(t: Column) -> Column:
+        plain = F.regexp_replace(F.regexp_replace(t, _WEEKDAY_DAY_OF, "$2 "), _WEEKDAY_PREFIX, "")
+        # Only words can name a weekday.
+        return _date_fields(F.when(t.rlike("^[a-z]"), plain).otherwise(t), t)
+
+    def date(numbers: Column) -> Column:
+        day0 = _as_of_date(as_of)
+        return F.coalesce(_flexible_date(numbers, day0), _other_date(numbers["text"], day0))
+
+    return [lambda c: F.lower(strip_ws(c)), fields, _date_numbers, date]
+
+
+def _other_date(t: Column, day0: _dt.date) -> Column:
+    """Dates of eight digits, and those that lack a day or a month."""
     month_year = r"^(" + _MONTH_WORD + r")[\s,./-]+([0-9]{4})$"
     year_month = r"^([0-9]{4})[\s,./-]+(" + _MONTH_WORD + r")$"
-    t = F.lower(strip_ws(c))
-    candidate = F.regexp_replace(F.regexp_replace(t, _WEEKDAY_DAY_OF, "$2 "), _WEEKDAY_PREFIX, "")
     compact = make_date_or_null(
         F.substring(t, 1, 4).try_cast("int"),
         F.substring(t, 5, 2).try_cast("int"),
@@ -201,23 +242,14 @@ def parse_date_free_text(c: Column, as_of: _dt.date | str | None = None) -> Colu
         F.lit(day0.day),
     )
     year_only = make_date_or_null(t.try_cast("int"), F.lit(day0.month), F.lit(day0.day))
-    return F.coalesce(
-        _flexible_core(candidate, day0),
+    return (
         F.when(t.rlike(r"^[0-9]{8}$"), compact)
         .when(t.rlike(month_year), by_month_year)
         .when(t.rlike(year_month), by_year_month)
-        .when(t.rlike(r"^[0-9]{4}$"), year_only),
+        .when(t.rlike(r"^[0-9]{4}$"), year_only)
     )
 
 
-def parse_dac_dob(c: Column, as_of: _dt.date | str | None = None, free_text: bool = True) -> Column:
-    """The full dac birth-date repair: whole-value patches, then parsing."""
-    patched = patch_values(c)
-    if free_text:
-        return parse_date_free_text(patched, as_of)
-    return parse_date_flexible(patched, as_of)
-
-
 # --------------------------------------------------------------------------
 # dbda rules
 # --------------------------------------------------------------------------
@@ -225,9 +257,10 @@ def parse_dac_dob(c: Column, as_of: _dt.date | str | None = None, free_text: boo
 def fix_month_typos(c: Column, typos: Mapping[str, tuple[str, ...]] = MONTH_TYPOS) -> Column:
     """Strip and lower-case, then correct misspelt month names as whole words."""
     t = F.lower(strip_ws(c))
+    mended = t
     for month, wrong in typos.items():
-        t = F.regexp_replace(t, r"\b(" + "|".join(wrong) + r")\b", month)
-    return t
+        mended = F.regexp_replace(mended, r"\b(" + "|".join(wrong) + r")\b", month)
+    return F.when(t.rlike("[a-z]{3}"), mended).otherwise(t)
 
 
 def strip_ordinals(c: Column) -> Column:
@@ -256,25 +289,23 @@ _B = r"(" + "|".join(n[:3] for n in MONTH_NAMES) + r")"
 _BF = r"(" + "|".join(MONTH_NAMES) + r")"
 _S = r"\s+"
 
-# Day-first formats, in the order they are tried: (strptime spelling,
-# anchored case-insensitive regex, order of the captured parts).
-DAY_FIRST_FORMATS: tuple[tuple[str, str, str], ...] = (
-    ("%d-%m-%Y", "^" + _D + "-" + _M + "-" + _Y4 + "$", "dmY"),
-    ("%d/%m/%Y", "^" + _D + "/" + _M + "/" + _Y4 + "$", "dmY"),
-    ("%d %m %Y", "^" + _D + _S + _M + _S + _Y4 + "$", "dmY"),
-    ("%d-%b-%y", "^" + _D + "-" + _B + "-" + _Y2 + "$", "dby"),
-    ("%d-%b-%Y", "^" + _D + "-" + _B + "-" + _Y4 + "$", "dbY"),
-    ("%Y-%m-%d", "^" + _Y4 + "-" + _M + "-" + _D + "$", "Ymd"),
-    ("%d %b %Y", "^" + _D + _S + _B + _S + _Y4 + "$", "dbY"),
-    ("%d %B %Y", "^" + _D + _S + _BF + _S + _Y4 + "$", "dbY"),
-    ("%d-%m-%y", "^" + _D + "-" + _M + "-" + _Y2 + "$", "dmy"),
-    ("%d/%m/%y", "^" + _D + "/" + _M + "/" + _Y2 + "$", "dmy"),
+# Day-first formats, in the order they are tried: an anchored regex, whatever
+# the case, and what its parts are.
+DAY_FIRST_FORMATS: tuple[tuple[str, str], ...] = (
+    ("^" + _D + "-" + _M + "-" + _Y4 + "$", "dmY"),
+    ("^" + _D + "/" + _M + "/" + _Y4 + "$", "dmY"),
+    ("^" + _D + _S + _M + _S + _Y4 + "$", "dmY"),
+    ("^" + _D + "-" + _B + "-" + _Y2 + "$", "dby"),
+    ("^" + _D + "-" + _B + "-" + _Y4 + "$", "dbY"),
+    ("^" + _Y4 + "-" + _M + "-" + _D + "$", "Ymd"),
+    ("^" + _D + _S + _B + _S + _Y4 + "$", "dbY"),
+    ("^" + _D + _S + _BF + _S + _Y4 + "$", "dbY"),
+    ("^" + _D + "-" + _M + "-" + _Y2 + "$", "dmy"),
+    ("^" + _D + "/" + _M + "/" + _Y2 + "$", "dmy"),
 )
 
 
 def _format_date(t: Column, regex: str, order: str) -> Column:
-    # An anchored regex that does not match extracts "", which casts to
-    # NULL, so no separate match test is needed.
     rx = "(?i)" + regex
     parts = {key: F.regexp_extract(t, rx, i) for i, key in enumerate(order, start=1)}
     day = parts["d"].try_cast("int")
@@ -284,12 +315,13 @@ def _format_date(t: Column, regex: str, order: str) -> Column:
     else:
         yy = parts["y"].try_cast("int")
         year = yy + F.when(yy >= 69, 1900).otherwise(2000)
-    return make_date_or_null(year, month, day)
+    # Most formats don't fit a text, and one test is cheaper than looking for each part.
+    return F.when(t.rlike(rx), make_date_or_null(year, month, day))
 
 
-def parse_date_formats(c: Column, formats: tuple[tuple[str, str, str], ...] = DAY_FIRST_FORMATS) -> Column:
+def parse_date_formats(c: Column, formats: tuple[tuple[str, str], ...] = DAY_FIRST_FORMATS) -> Column:
     """First format that matches the whole text and gives a real date."""
-    return F.coalesce(*[_format_date(c, rx, order) for _, rx, order in formats])
+    return F.coalesce(*[_format_date(c, rx, order) for rx, order in formats])
 
 
 def fix_century(d: Column, min_year: int = 1930) -> Column:

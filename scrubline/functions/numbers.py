@@ -13,13 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scrubline.functions.text import strip_ws
-
 # A plain decimal number: optional sign, digits with an optional fraction
-# (or a bare leading dot), optional exponent.
-PLAIN_DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A plain decimal number without exponent, as accepted for integer marks.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# (or a bare leading dot), optional exponent.  White space around it is allowed.
+PLAIN_DOUBLE = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
+# The integer part of a plain decimal number without exponent, and one that has none.
+INTEGER_PART = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
+ONLY_FRACTION = r"^\s*[+-]?\.[0-9]+\s*\z"
 # The first unsigned decimal inside free text (".95", "6.6 CGPA", "72%").
 FIRST_NUMBER = r"(\d*\.?\d+)"
 
@@ -33,17 +32,13 @@ def to_int_lenient(c: Column) -> Column:
     ``33.7`` gives 33, ``-3.9`` gives -3, ``007`` gives 7 and ``.5`` gives 0;
     other text, NULL and values outside the int range give NULL.
     """
-    t = strip_ws(c)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(t.rlike(PLAIN_DECIMAL), whole.try_cast("int"))
+    whole = F.regexp_extract(c, INTEGER_PART, 1).try_cast("int")
+    return F.coalesce(whole, F.when(c.rlike(ONLY_FRACTION), 0))
 
 
 def to_double_plain(c: Column) -> Column:
     """A plain decimal number as a double; anything else (``72%``, ``NA``) is NULL."""
-    t = strip_ws(c)
-    return F.when(t.rlike(PLAIN_DOUBLE), t.try_cast("double"))
+    return F.when(c.rlike(PLAIN_DOUBLE), c.try_cast("double"))
 
 
 def extract_rank(c: Column) -> Column:

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex for leading or trailing white space (space, tab, newline, ...).
-_OUTER_WS = r"^\s+|\s+$"
+#: White space as regular expressions know it.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space of any kind (``str.strip``)."""
-    return F.regexp_replace(c, _OUTER_WS, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def normalise_key(c: Column) -> Column:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from scrubline.functions import categories as cat
 from scrubline.functions import dates
 from scrubline.functions import numbers as num
-from scrubline.functions.text import strip_ws
 from scrubline.operators.columns import matching_columns, require_columns, with_header_names
 
 # Column spellings of the dac course's CSV files, in their usual order.
@@ -132,11 +131,8 @@ def with_dob(
     every use, which would grow the plan past what code generation compiles.
     """
     if course == "dac":
-        text = F.lower(strip_ws(dates.patch_values(_c(source))))
-        if free_text:
-            steps = [lambda t: dates.parse_date_free_text(t, as_of)]
-        else:
-            steps = [lambda t: dates.parse_date_flexible(t, as_of)]
+        text = dates.patch_values(_c(source))
+        steps = dates.free_text_steps(as_of) if free_text else dates.flexible_steps(as_of)
     else:
         text = dates.normalise_dob_text(_c(source))
         steps = [dates.parse_date_formats, dates.fix_century]
