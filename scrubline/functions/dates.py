@@ -177,8 +177,9 @@ def parse_date_flexible(c: Column, as_of: _dt.date | str | None = None) -> Colum
 
 
 def _in_steps(c: Column, steps: list[Callable[[Column], Column]]) -> Column:
+    """All steps as one expression.  Each value is bound by a function, or its tree would be copied into every use."""
     for step in steps:
-        c = step(c)
+        c = F.transform(F.array(c), step)[0]
     return c
 
 
@@ -250,6 +251,11 @@ def _other_date(t: Column, day0: _dt.date) -> Column:
     )
 
 
+def parse_dac_dob(c: Column, as_of: _dt.date | str | None = None, free_text: bool = True) -> Column:
+    """The full dac birth-date repair: whole-value patches, then parsing."""
+    return _in_steps(patch_values(c), free_text_steps(as_of) if free_text else flexible_steps(as_of))
+
+
 # --------------------------------------------------------------------------
 # dbda rules
 # --------------------------------------------------------------------------
