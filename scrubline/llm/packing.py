@@ -15,9 +15,11 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +31,10 @@ from scrubline.sources.workspace import stored
 WINDOW = 4096
 #: Token that ends every document.
 END_ID = 2
-#: Tokens of documents that one index holds.
-SHARD_TOKENS = 2 << 20
+#: Tokens of documents, and documents, that one index holds at most.
+SHARD_TOKENS, SHARD_DOCS = 2 << 20, 1 << 16
+#: Bytes of texts or ids that are worked on together.
+PART_BYTES = 8 << 20
 #: Telling tokens of a document that decide where it is sorted; the later ones part the many that share the first.
 KEY_TOKENS = 4
 #: Tokens that at least one in so many documents of an index hold are kept as a row for all its documents.
@@ -52,12 +56,18 @@ class Collection:
         norm = K1 * (1 - B + B * lengths / self.mean_length)
         return (self.rarity[terms] * counts * (K1 + 1) / (counts + norm)).astype(np.float32)
 
-    def sort_key(self, ids: np.ndarray) -> bytes:
-        """The tokens of a document that weigh most, heaviest first."""
-        terms, counts = np.unique(ids, return_counts=True)
-        weights = self.weights(terms, counts, len(ids))
-        best = np.argsort(-weights, kind="stable")[:KEY_TOKENS]
-        return terms[best[weights[best] > 0]].astype(">u4").tobytes()
+    def sort_keys(self, docs: list[np.ndarray]) -> list[bytes]:
+        """The tokens of each document that weigh most, heaviest first."""
+        lengths = np.array([len(d) for d in docs])
+        pairs = np.repeat(np.arange(len(docs)) * len(self.rarity), lengths) + np.concatenate(docs)
+        pairs, counts = np.unique(pairs, return_counts=True)
+        owners, terms = np.divmod(pairs, len(self.rarity))
+        weights = self.weights(terms, counts, lengths[owners])
+        telling = np.flatnonzero(weights > 0)
+        order = telling[np.lexsort((-weights[telling], owners[telling]))]
+        owners, tokens = owners[order], terms[order].astype(">u4")
+        starts, ends = np.searchsorted(owners, [np.arange(len(docs)), np.arange(1, len(docs) + 1)])
+        return [tokens[a:min(b, a + KEY_TOKENS)].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
 class LexicalIndex:
@@ -91,6 +101,8 @@ class LexicalIndex:
     def neighbours(self, doc: int, used: np.ndarray, most: int) -> np.ndarray:
         """The ``most`` best unused documents that share a telling token with ``doc``, best first."""
         query = self._terms[self._own[doc]:self._own[doc + 1]]
+        if not len(query):
+            return query
         rows = self._row[query]
         query = query[rows < 0]
         sizes = self._ends[query] - self._starts[query]
@@ -171,11 +183,15 @@ def _from_bytes(column: pa.Array) -> list[np.ndarray]:
     return [low | high.astype(np.uint32) << 16 for low, high in halves]
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, few at a time."""
+def _parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, with about ``PART_BYTES`` of ``column`` at a time."""
     for batch in batches:
-        for at in range(0, len(batch), 500):
-            yield batch.slice(at, 500)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        parts = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(batch)]
+        for begin, end in pairwise(cuts):
+            if end > begin:
+                yield batch.slice(begin, end - begin)
 
 
 def _encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -183,7 +199,7 @@ def _encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokenizer(tokenizer)
-        for part in _parts(batches):
+        for part in _parts(batches, "text"):
             ids = [np.append(x, np.uint32(END_ID)) for x in tokens.encode(part.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(map(_to_bytes, ids), pa.binary())],
@@ -200,7 +216,7 @@ def _collection(coded: DataFrame) -> Collection:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_with = np.zeros(1, np.int64)
-        for part in _parts(batches):
+        for part in _parts(batches, "ids"):
             found = np.bincount(np.concatenate([np.unique(x) for x in _from_bytes(part.column("ids"))]), minlength=len(n_with))
             found[:len(n_with)] += n_with
             n_with = found
@@ -235,8 +251,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Da
     collection = _collection(coded)
 
     def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            keys = pa.array(map(collection.sort_key, _from_bytes(part.column("ids"))), pa.binary())
+        for part in _parts(batches, "ids"):
+            keys = pa.array(collection.sort_keys(_from_bytes(part.column("ids"))), pa.binary())
             yield pa.RecordBatch.from_arrays([*part.columns, keys], [*part.schema.names, "key"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,12 +260,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Da
         doc_ids: list[int | None] = []
         held: list[np.ndarray] = []
         size = 0
-        for part in _parts(batches):
+        for part in _parts(batches, "ids"):
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), _from_bytes(part.column("ids")), strict=True):
                 doc_ids.append(doc_id)
                 held.append(ids)
                 size += len(ids)
-                if size >= SHARD_TOKENS:
+                if size >= SHARD_TOKENS or len(held) == SHARD_DOCS:
                     packer.pack(doc_ids, held)
                     yield packer.take()
                     doc_ids, held, size = [], [], 0

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers
 
-#: Different words whose ids a worker keeps, at about 200 bytes each.
+#: Words whose ids a worker keeps, at about 200 bytes each, and again as many that it met before these.
 KEPT_WORDS = 200_000
 #: Signs that end a word are tokens of their own, so they may stand apart.  Accents stay with their letter.
 _WORD_END = r"(\pL)([^\s\pL\pN\pM]+)(\s)"
@@ -28,6 +28,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._bytes = normalizers.ByteLevel()
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         self._lower = all(self._encode(x) == self._encode(x.lower()) for x in letters)
         self._apart = self._encode("word.,!' x") == self._encode("word .,!' x")
@@ -59,8 +60,9 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of every text, as the tokenizer gives them without adding special tokens; a null text has none."""
         texts = pc.fill_null(texts, "")
-        # Special tokens count only as they are spelt, so texts that may hold one are left as they are.
-        if not pc.any(pc.match_substring(texts, "<|")).as_py():
+        # Special tokens count only as they are spelt, so texts that may hold one are left as they are.  So are those
+        # with a dotted capital I, which becomes two signs in lower case.
+        if not pc.any(pc.match_substring_regex(texts, r"<\||İ")).as_py():
             texts = pc.ascii_lower(texts) if self._lower else texts
             texts = pc.replace_substring_regex(texts, _WORD_END, r"\1 \2\3") if self._apart else texts
         lists = pc.ascii_split_whitespace(texts)
@@ -68,10 +70,10 @@ class WordTokenizer:
         words = coded.dictionary.to_pylist()
         if not words:
             return [np.zeros(0, np.uint32)] * len(texts)
-        new = [w for w in words if w not in self._known]
-        if len(self._known) + len(new) > KEPT_WORDS:
-            self._known, new = {}, words
-        self._learn(new)
+        if len(self._known) > KEPT_WORDS:
+            self._known, self._older = {}, self._known
+        self._known.update((w, self._older[w]) for w in words if w not in self._known and w in self._older)
+        self._learn([w for w in words if w not in self._known])
         each = [self._known[w] for w in words]
         sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
         starts = np.cumsum(sizes) - sizes

@@ -291,3 +291,12 @@ def test_pipeline_over_small_tables(spark, tmp_path):
     assert 11 not in ids
     assert len(ids & good) >= 0.95 * len(good)
     assert len(ids & set(range(0, 300, 2))) <= 10
+
+
+def test_empty_texts_are_packed_without_a_search():
+    packer = packing.Packer(0, False, packing.Collection(np.zeros(3, np.float32), 1.0))
+    ids = np.array([packing.END_ID], np.uint32)
+    packer.pack(list(range(100_000)), [ids] * 100_000)
+    rows = packer.take().to_pylist()
+    assert len(rows) == 100_000
+    assert all(r["sequence_id"] * packing.WINDOW + r["offset"] == i for i, r in enumerate(rows))
