@@ -353,5 +353,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
     kept = docs.select(key.alias("key"), "doc_id").join(groups.distinct(), "key").groupBy("component_id").agg(first.alias("first"))
     copies = groups.select("key").distinct().join(kept.select("first.key"), "key", "left_anti")
-    left = docs.join(stored(copies, JOB), key == F.col("key"), "left_anti")
+    copies = stored(copies, JOB)
+    left = docs.join(copies, key == copies["key"], "left_anti")
     return left.select(docs.columns).dropDuplicates(["doc_id", "text"])

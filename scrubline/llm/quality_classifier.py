@@ -161,5 +161,5 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the classifier, trained on all labels, does not reject; same columns."""
-    model = fit_quality(docs, read_table(spark, base, "labels"))
+    model = fit_quality(docs.select("doc_id", "text"), read_table(spark, base, "labels"))
     return docs.where(quality_score(model, F.col("text")) >= BAD_SCORE)

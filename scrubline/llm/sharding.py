@@ -15,11 +15,12 @@ from scrubline.sources.tables import read_table
 from scrubline.sources.workspace import stored
 
 SHARD_BYTES = 32 << 20
+_ROW = "row number of the corpus"
 
 
 def _address() -> Column:
     """32 bits of the id's hash, then 32 bits that tell rows of one id apart."""
-    row = F.xxhash64("doc_id", F.monotonically_increasing_id())
+    row = F.xxhash64("doc_id", _ROW)
     return F.shiftleft(F.xxhash64("doc_id"), 32).bitwiseOR(row.bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
@@ -32,13 +33,36 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     than the limit.  Repeated ids, and rows without one, share a hash and are
     spread over as many shards as they need.
     """
+    return _assigned(docs.withColumn(_ROW, F.monotonically_increasing_id()), shard_bytes).drop(_ROW)
+
+
+def _directory_bits(rows: DataFrame, shard_bytes: int) -> int:
+    """A few bits more than shards of average size need.  What is too large even so is split further afterwards."""
+    total = rows.agg(F.sum("n_bytes")).first()[0] or 0
+    return min(64, (total // shard_bytes).bit_length() + 2)
+
+
+def _directory(rows: DataFrame, bits: int, shard_bytes: int) -> DataFrame:
+    """The ``shard`` of each ``bucket`` of ``bits`` bits: the fewest of them that name a small enough shard, or else all."""
+    buckets = rows.groupBy(_first_bits(F.lit(bits)).alias("bucket")).agg(F.sum("n_bytes").alias("n_bytes"))
+    named = buckets.select("bucket", "n_bytes", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")).select(
+        "*", F.substring("bucket", F.lit(1), F.col("depth")).alias("shard")
+    )
+    small = named.groupBy("shard").agg(F.sum("n_bytes").alias("all_bytes")).where(F.col("all_bytes") <= shard_bytes)
+    first = named.join(small, "shard").groupBy("bucket").agg(F.min("depth").alias("depth"))
+    return buckets.join(first, "bucket", "left").select(
+        "bucket", F.substring("bucket", F.lit(1), F.coalesce("depth", F.lit(bits))).alias("shard")
+    )
+
+
+def _assigned(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """``assign_shards`` for documents whose rows are numbered in ``_ROW``."""
     rows = stored(docs.select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), _address().alias("address")
+        "doc_id", _ROW, F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), _address().alias("address")
     ), "sharding")
-    total = rows.agg(F.sum("n_bytes")).first()[0] or 0
-    # With fewer bits the average shard would be too large.
-    bits = max(0, (total // shard_bytes).bit_length() - 1)
-    large = rows.withColumn("shard", _first_bits(F.lit(bits)))
+    bits = _directory_bits(rows, shard_bytes)
+    directory = stored(_directory(rows, bits, shard_bytes), "sharding")
+    large = rows.withColumn("bucket", _first_bits(F.lit(bits))).join(directory, "bucket").drop("bucket")
     placed = None
     while placed is None or not large.isEmpty():
         sizes = large.groupBy("shard").agg(
@@ -48,9 +72,9 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
         common = F.when(F.col("differ") == 0, 64).otherwise(64 - F.length(F.bin("differ")))
         sized = large.join(sizes.select("shard", "shard_bytes", common.alias("common")), "shard").checkpoint()
         fits = (F.col("shard_bytes") <= shard_bytes) | (F.col("common") == 64)
-        done = sized.where(fits).select("doc_id", "n_bytes", "shard", "shard_bytes")
+        done = sized.where(fits).select("doc_id", _ROW, "n_bytes", "shard", "shard_bytes")
         placed = done if placed is None else placed.unionByName(done)
-        large = sized.where(~fits).select("doc_id", "n_bytes", "address", _first_bits(F.col("common") + 1).alias("shard"))
+        large = sized.where(~fits).select("doc_id", _ROW, "n_bytes", "address", _first_bits(F.col("common") + 1).alias("shard"))
     return placed
 
 
@@ -58,13 +82,14 @@ def _first_bits(n: Column) -> Column:
     return F.substring(F.lpad(F.bin("address"), 64, "0"), F.lit(1), n)
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> None:
-    """Write ``docs`` as Parquet to ``path``, one folder per shard, by the result of ``assign_shards``.
+def write_shards(docs: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> None:
+    """Write every row of ``docs`` as Parquet to ``path``, one folder per shard (see ``assign_shards``).
 
-    Ids must be unique and not null.  ``path`` must not exist yet.
+    A folder's name is an ``s`` and the bits of its shard.  ``path`` must not exist yet.
     """
-    named = docs.join(shards.select("doc_id", F.concat(F.lit("s"), "shard").alias("shard")), "doc_id")
-    named.repartition("shard").write.partitionBy("shard").parquet(path)
+    rows = stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "sharding")
+    shards = _assigned(rows, shard_bytes).select(_ROW, F.concat(F.lit("s"), "shard").alias("shard"))
+    rows.join(shards, _ROW).drop(_ROW).repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:

@@ -81,20 +81,20 @@ def url_parts(url: Column) -> Column:
 
 
 def mine_block_rules(
-    labelled: DataFrame, support: float = 0.005, confidence: float = 0.7, least_pages: int = 25
+    labelled: DataFrame, confidence: float = 0.7, least_pages: int = 25
 ) -> DataFrame:
     """Combinations of address parts that go with unwanted pages.
 
-    ``labelled`` has ``parts`` and ``unwanted`` (boolean).  A rule's parts and
-    an unwanted page must meet in a share ``support`` of all labelled pages and
-    in ``least_pages`` of them, so that few labels teach nothing by chance, and
-    a share ``confidence`` of the pages with those parts must be unwanted.
+    ``labelled`` has ``parts`` and ``unwanted`` (boolean).  A rule's parts must
+    occur in ``least_pages`` unwanted pages, so that few labels teach nothing by
+    chance, however many pages are labelled, and a share ``confidence`` of the
+    pages with those parts must be unwanted.
     A rule is dropped if a part of it is a rule already.  Returns ``parts``,
     ``confidence`` and ``support``.
     """
     items = labelled.select(F.concat("parts", F.when(F.col("unwanted"), F.array(F.lit("unwanted")))
                                      .otherwise(F.array(F.lit("wanted")))).alias("items"))
-    support = min(1.0, max(support, least_pages / max(1, items.count())))
+    support = min(1.0, least_pages / max(1, items.count()))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
     rules = model.associationRules.where(F.col("consequent")[0] == "unwanted").select(
         F.array_sort("antecedent").alias("parts"), "confidence", "support"

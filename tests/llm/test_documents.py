@@ -300,3 +300,32 @@ def test_empty_texts_are_packed_without_a_search():
     rows = packer.take().to_pylist()
     assert len(rows) == 100_000
     assert all(r["sequence_id"] * packing.WINDOW + r["offset"] == i for i, r in enumerate(rows))
+
+
+def test_only_shards_that_are_too_large_are_split(spark):
+    docs = _documents(spark, [(0, "x" * 9000)] + [(i, "y" * 10) for i in range(1, 31)])
+    shards = {r["shard"]: r["shard_bytes"] for r in sharding.assign_shards(docs, 1000).collect()}
+    # Each split leaves a half without the long text, which fits and isn't split again.
+    deepest = max(map(len, shards))
+    assert len(shards) <= deepest + 1
+    assert sum(shards.values()) == 9300 and sorted(shards.values())[-2] <= 1000
+
+
+def test_written_shards_hold_every_row(spark):
+    rows = [(1, "a"), (1, "b"), (1, "b"), (None, "c"), (None, None)] + [(i, "word " * i) for i in range(2, 60)]
+    path = os.path.join(spark.sparkContext.getCheckpointDir(), f"shards-{random.random()}")
+    docs = _documents(spark, rows)
+    sharding.write_shards(docs, path, 500)
+    found = spark.read.parquet(path)
+    assert Counter(map(tuple, found.select(docs.columns).collect())) == Counter(map(tuple, docs.collect()))
+    assert found.select("shard").distinct().count() > 10
+
+
+def test_stages_keep_columns_that_operators_use_themselves(spark, sf0001):
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
+    docs = docs.selectExpr("*", "1 key", "'q' quality", "2 row", "3 label", "4 n", "5 cls", "6 component_id")
+    for stage in (quality_classifier.keep_good_documents, quality_rules.drop_rejected_documents, jaccard_join.drop_near_duplicates,
+                  decontaminate.drop_leaking_documents):
+        kept = stage(spark, docs, sf0001)
+        assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
+    assert packing.pack_corpus(spark, docs, sf0001).count() > 0
