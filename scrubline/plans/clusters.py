@@ -288,9 +288,12 @@ def kmeans_fixed_start(points: DataFrame, k: int, max_rounds: int = 100) -> tupl
 
     Only the ``k`` centres travel to the driver; assignment and means are
     distributed.  Stops when the centres stop moving (no assignment can
-    change after that) or after ``max_rounds`` rounds.
+    change after that) or after ``max_rounds`` rounds.  Without points there
+    are no clusters.
     """
     n = points.count()
+    if n == 0:
+        return points.withColumn("distance", F.lit(None).cast("double")).withColumn("cluster", F.lit(None).cast("int")), [], []
     k = min(k, n)
     starts = _nth_rows(points, ["course", "PRN"], [i * n // k for i in range(k)])
     centres = [[float(r[f]) for f in SCORE_FEATURES] for r in starts]
@@ -326,5 +329,6 @@ def score_kmeans(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     assigned, centres, sizes = kmeans_fixed_start(points, k)
     folder = new_run_folder(spark, "score_kmeans")
     rows = [(i, sizes[i], *centres[i]) for i in range(len(centres))]
-    spark.createDataFrame(rows, ["cluster", "size", *SCORE_FEATURES]).write.parquet(os.path.join(folder, "centres"))
+    schema = ", ".join(["cluster int", "size bigint", *[f"{f} double" for f in SCORE_FEATURES]])
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, "centres"))
     return assigned.select("course", "PRN", "cluster", "distance")

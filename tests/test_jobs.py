@@ -100,6 +100,8 @@ def test_kmeans_matches_brute_force(spark):
         assert got[(course, prn)][0] == a
         assert math.isclose(got[(course, prn)][1], d, rel_tol=1e-9, abs_tol=1e-9)
     assert sum(sizes) == len(rows)
+    nobody, *rest = kmeans_fixed_start(df.limit(0), 4)
+    assert (nobody.count(), rest) == (0, [[], []])
 
 
 def test_audit_sample_sizes_and_reproducibility(spark):
