@@ -31,6 +31,8 @@ ARCHIVE_BYTES = 256 << 20
 #: Records this close are fetched by one read, and no read of several records is longer than the second.
 GAP_BYTES = 64 << 10
 READ_BYTES = 4 << 20
+#: Compressed bytes of records that one task reads.
+TASK_BYTES = 8 << 20
 
 INDEX_SCHEMA = "archive string, offset bigint, length bigint, url string, digest string, page_id bigint"
 RECORD_SCHEMA = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string"
@@ -195,7 +197,9 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
             yield _batch([tuple(r[n] for n in names) for r in records], schema)
 
     places = index.select("archive", "offset", "length")
-    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, schema)
+    # Rows of the index are small, so the number of tasks comes from the records they point to.
+    tasks = places.agg(F.ceil(F.coalesce(F.sum("length"), F.lit(0)) / TASK_BYTES)).first()[0]
+    return places.repartitionByRange(max(1, tasks), "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:

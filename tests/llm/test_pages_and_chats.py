@@ -28,6 +28,15 @@ def test_archived_pages_read_back_exactly(spark, tmp_path):
     assert [r["page_id"] for r in some] == [1, 1]
 
 
+def test_many_records_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.sha2(F.col("id").cast("string"), 512).alias("html"))
+    index = warc.write_archives(pages, f"file://{tmp_path}/archive")
+    monkeypatch.setattr(warc, "TASK_BYTES", index.agg(F.sum("length")).first()[0] // 5)
+    found = warc.read_records(index)
+    assert found.select(F.spark_partition_id().alias("task")).distinct().count() >= 4
+    assert found.select("page_id").distinct().count() == 400
+
+
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert warc.read_records(warc.write_archives(pages, f"file://{tmp_path}/archive")).count() == 0
