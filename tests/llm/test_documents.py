@@ -169,6 +169,58 @@ def test_repeated_rows_are_scanned_as_one_text(spark):
     assert {r["doc_id"]: (r["n_base"], r["base_labels"], r["labels"]) for r in twice} == {1: (1, "mit", "mit"), 2: (0, "", ""), 3: (0, "", "")}
 
 
+def _likeness(passage, notice):
+    """Edit distance between two lists, turned into a share of the second one."""
+    row = list(range(len(notice) + 1))
+    for i, a in enumerate(passage, 1):
+        row, before = [i], row
+        for j, b in enumerate(notice, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (a != b)))
+    return 1 - row[-1] / len(notice)
+
+
+def test_notices_count_only_where_a_passage_holds_them(spark):
+    """Made-up texts: notices with words changed, added, left out, shuffled or repeated in part, between other words."""
+    rng = random.Random(11)
+    known = [(label, text.split()) for label, text in license_scan.PHRASES + license_scan.NOTICES + license_scan.TEXTS]
+    rows = [(1000, "cc by " * 6), (1001, "licensed under cc by sa 4 0 4 0"), (1002, "to the following " * 30000), (1003, "of the terms " * 200)]
+    for i in range(150):
+        words = list(rng.choice(known)[1])
+        for _ in range(rng.randrange(0, 2 + len(words) // 12)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randrange(2)] = rng.choice([[], ["other"], ["two", "more"]])
+        if i % 10 == 0:
+            rng.shuffle(words)
+        rows.append((i, " ".join([*rng.choices(WORDS, k=rng.randrange(9)), *words, *rng.choices(WORDS, k=rng.randrange(9))])))
+    found = {r["doc_id"]: r for r in license_scan.scan_licenses(_documents(spark, rows)).collect()}
+    assert found[1000]["labels"] == found[1002]["labels"] == found[1003]["labels"] == ""
+    assert found[1001]["labels"] == "cc-by-sa"
+    for i, text in rows[4:]:
+        words = text.split()
+        pairs = list(zip(words, words[1:]))
+        least, most = set(), set()  # labels of the passage between all pairs found, and of any part of it
+        for number, (label, notice) in enumerate(known):
+            if number < len(license_scan.PHRASES):
+                held = part_held = any(words[at:at + len(notice)] == notice for at in range(len(words)))
+            else:
+                wanted = list(zip(notice, notice[1:]))
+                at = [k for k, pair in enumerate(pairs) if pair in wanted]
+                if len(at) < license_scan.COVERAGE * len(wanted):
+                    continue
+                held = _likeness(pairs[at[0]:at[-1] + 1], wanted) >= license_scan.COVERAGE
+                part_held = held or any(
+                    _likeness(pairs[first:last + 1], wanted) >= license_scan.COVERAGE
+                    for first in at[:12] for last in at[-12:]
+                )
+            least |= {label} if held else set()
+            most |= {label} if part_held else set()
+        assert least <= set(filter(None, found[i]["labels"].split(","))) <= most, text
+
+
+def test_no_documents_to_scan(spark):
+    assert license_scan.scan_licenses(_documents(spark, [])).count() == 0
+
+
 def test_packing_gives_every_token_back_once(spark):
     path = packing.tokenizer_path()
     rng = random.Random(6)
