@@ -119,7 +119,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ), "licenses")
 
     same = ["doc_id", "content"]
-    likely = found.where(F.size("passages") > 0).select(F.col("doc_id").alias("id"), F.col("content").alias("hash"), "passages")
+    # Stored by themselves, so that Spark knows how few they are and moves no texts for them.
+    likely = stored(found.where(F.size("passages") > 0).select(F.col("doc_id").alias("id"), F.col("content").alias("hash"), "passages"), "licenses")
     compared = texts.join(likely, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("hash"))) \
         .select(*same, "passages", text_words(F.col("text")).alias("words")) \
         .select(*same, F.explode(F.transform("passages", lambda p: F.struct(
