@@ -9,7 +9,7 @@ rank the much smaller histogram, and join the positions back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.functions import categories as cat
@@ -67,6 +67,18 @@ def placement_by_pre_ccat(spark: SparkSession, base: str) -> DataFrame:
     return _rate(s, ["course", "pre_ccat"])
 
 
+def score_band(score: Column, width: int = 5) -> Column:
+    """The greatest multiple of ``width`` not above a score.  Remainders of doubles are exact, so no score slips a band."""
+    rest = score % width
+    return score - rest - F.when(rest < 0, width).otherwise(0)
+
+
+def placement_by_score_band(spark: SparkSession, base: str) -> DataFrame:
+    """Placement per course and band of five points of the course percentage; students without one are a group."""
+    s = current_students(spark, base, ["Percentage", "Is_Placed"], AS_OF)
+    return _rate(s.withColumn("band_from", score_band(F.col("Percentage"))), ["course", "band_from"])
+
+
 def top_recruiters(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     """The recruiters that placed the most current students, by normalised name."""
     s = current_students(spark, base, ["Company_Name", "Is_Placed"], AS_OF).where(F.col("Is_Placed") == "Yes")
