@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -33,6 +34,8 @@ WINDOW = 4096
 END_ID = 2
 #: Tokens of documents, and documents, that one index holds at most.
 SHARD_TOKENS, SHARD_DOCS = 2 << 20, 1 << 16
+#: Documents sampled for each part of the sorted documents, to find where the parts begin.
+SAMPLED = 50
 #: Bytes of texts or ids that are worked on together.
 PART_BYTES = 8 << 20
 #: Telling tokens of a document that decide where it is sorted; the later ones part the many that share the first.
@@ -50,6 +53,7 @@ class Collection:
 
     rarity: np.ndarray
     mean_length: float
+    n_docs: int = 0
 
     def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """BM25 weight of tokens that documents of ``lengths`` hold ``counts`` times."""
@@ -229,7 +233,32 @@ def _collection(coded: DataFrame) -> Collection:
     rarity = np.zeros(terms.max(initial=0) + 1, np.float32)
     # Tokens that more than half of the documents hold tell nothing: their weight would not be positive.
     rarity[terms] = np.log(np.maximum((n_docs - n_with + 0.5) / (n_with + 0.5), 1))
-    return Collection(rarity, mean_length or 1.0)
+    return Collection(rarity, mean_length or 1.0, n_docs)
+
+
+def _starts(coded: DataFrame, collection: Collection) -> list[tuple[bytes, int]]:
+    """Key and row where each part of the sorted documents after the first begins.
+
+    Parts hold about the tokens of one index.  A sample is enough to find them; Spark's own
+    partitioning by range would work out the keys of all documents once more.
+    """
+    parts = int(collection.n_docs * collection.mean_length // SHARD_TOKENS) + 1
+    if parts == 1:
+        return []
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches, "ids"):
+            found = pa.array(collection.sort_keys(_from_bytes(part.column("ids"))), pa.binary())
+            yield pa.RecordBatch.from_arrays([found, part.column("row"), part.column("doc_tokens")], ["key", "row", "doc_tokens"])
+
+    some = coded.sample(min(1.0, SAMPLED * parts / collection.n_docs), seed=7).select("row", "doc_tokens", "ids")
+    rows = some.mapInArrow(keys, "key binary, row bigint, doc_tokens bigint").collect()
+    found = sorted((bytes(key), row, size) for key, row, size in rows)
+    if not found:
+        return []
+    ends = np.cumsum([size for _, _, size in found])
+    cuts = np.searchsorted(ends, ends[-1] * np.arange(1, parts) / parts)
+    return [found[at][:2] for at in np.unique(cuts).tolist()]
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> DataFrame:
@@ -250,10 +279,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Da
     coded = _encoded(docs, tokenizer)
     collection = _collection(coded)
 
-    def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    starts = _starts(coded, collection)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches, "ids"):
-            keys = pa.array(collection.sort_keys(_from_bytes(part.column("ids"))), pa.binary())
-            yield pa.RecordBatch.from_arrays([*part.columns, keys], [*part.schema.names, "key"])
+            keys = collection.sort_keys(_from_bytes(part.column("ids")))
+            parts = [bisect_right(starts, at) for at in zip(keys, part.column("row").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.array(keys, pa.binary()), pa.array(parts, pa.int32())], [*part.schema.names, "key", "part"]
+            )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(TaskContext.get().partitionId() << 33, with_ids, collection)
@@ -273,9 +307,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Da
             packer.pack(doc_ids, held)
             yield packer.take()
 
-    keyed = coded.select("doc_id", "row", "ids").mapInArrow(with_key, "doc_id bigint, row bigint, ids binary, key binary")
+    placed = coded.select("doc_id", "row", "ids").mapInArrow(place, "doc_id bigint, row bigint, ids binary, key binary, part int")
     # Among documents with equal keys the row decides, so that a large group of them is spread as well.
-    ordered = keyed.repartitionByRange("key", "row").sortWithinPartitions("key", "row")
+    ordered = placed.repartitionById(len(starts) + 1, "part").sortWithinPartitions("key", "row")
     return ordered.select("doc_id", "ids").mapInArrow(pack, _PIECE + ", ids array<int>" * with_ids)
 
 

@@ -256,6 +256,18 @@ def test_packing_brings_similar_documents_together_from_anywhere(spark, monkeypa
     assert sum(bool(sequences[i] & sequences[100 + i]) for i in range(40)) >= 30
 
 
+def test_packing_sorts_a_sample_to_cut_all_documents_into_even_parts(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 20_000)
+    docs = _documents(spark, [(i, f"word{i % 7} " * 100) for i in range(1_000)])
+    pieces = packing.pack_documents(docs, packing.tokenizer_path(), with_ids=False)
+    # Partitioning by range would read and rank the tokens of every document once more.
+    assert "rangepartitioning" not in pieces._jdf.queryExecution().executedPlan().toString()
+    found = pieces.toPandas()
+    assert found.loc[found["start"] == 0, "doc_id"].is_unique
+    sizes = found.groupby(found["sequence_id"] // (1 << 33))["length"].sum()
+    assert len(sizes) >= found["length"].sum() // 20_000 and sizes.max() < 40_000
+
+
 def test_packing_searches_with_all_telling_tokens():
     """One document shares the heaviest token with the first, the other a hundred lighter ones."""
     rarity = np.ones(400, np.float32)
