@@ -82,3 +82,8 @@ def test_schema_report_lists_columns_before_and_after(spark):
     assert [tuple(r) for r in schema_report(spark, before, after).orderBy("stage", "position").collect()] == [
         ("after", 1, "PRN", "string"), ("after", 2, "Total", "int"), ("before", 1, "PRN", "string"), ("before", 2, "Total", "string"),
     ]
+
+
+def test_many_marks_add_little_to_the_generated_method(spark):
+    code = clean_dac(_line(spark, DAC_LINE))._jdf.queryExecution().debug().codegenToSeq()
+    assert max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())) < 16_000
