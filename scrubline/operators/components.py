@@ -35,13 +35,13 @@ def _next_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
         F.min("label").alias("label"), F.max("old").alias("old")
     ).checkpoint()
     moved = spread.where(F.col("label") < F.col("old")).select(
-        F.col("old.member").alias("member"), "label", F.lit(None).alias("old")
+        F.col("old").alias("member"), "label", F.lit(None).alias("old")
     )
     hooked = spread.unionByName(moved).groupBy("member").agg(
         F.min("label").alias("label"), F.max("old").alias("old")
     )
     named = hooked.select(F.col("member").alias("named"), F.col("label").alias("further"))
-    return hooked.join(named, F.col("label.member") == F.col("named"), "left").select(
+    return hooked.join(named, F.col("label") == F.col("named"), "left").select(
         "member", F.least("label", "further").alias("label"), "old"
     )
 
@@ -54,15 +54,19 @@ def connected_components(spark: SparkSession, memberships: DataFrame, ranks: Dat
     per member, where ``rank`` is any orderable value (a struct orders
     field by field).  Members absent from ``memberships`` keep their own
     rank.  Returns ``member`` and ``label``.
+
+    Rounds compare members, not ranks, so plain numbers as members and
+    groups make them much cheaper than texts or structs do.
     """
     shared_root(spark)
     links = memberships.select("member", "grp").distinct().checkpoint()
     linked = ranks.join(links.select("member").distinct(), "member", "left_semi")
-    labels = linked.select("member", F.struct("rank", "member").alias("label")).checkpoint()
+    labels = linked.select("member", F.col("member").alias("label")).checkpoint()
     changed = True
     while changed:
         new = _next_labels(links, labels).checkpoint()
         labels = new.select("member", "label")
         changed = not new.where(F.col("label") < F.col("old")).isEmpty()
-    found = labels.select("member", F.col("label.rank").alias("found"))
+    least = labels.join(ranks, "member").groupBy("label").agg(F.min("rank").alias("found"))
+    found = labels.join(least, "label").select("member", "found")
     return ranks.join(found, "member", "left").select("member", F.coalesce("found", "rank").alias("label"))

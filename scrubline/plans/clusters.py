@@ -23,7 +23,7 @@ from scrubline.operators.components import connected_components
 from scrubline.operators.pipelines import with_dob
 from scrubline.operators.students import current_students, with_course
 from scrubline.sources.tables import COURSES, read_records, read_table
-from scrubline.sources.workspace import new_run_folder, shared_root
+from scrubline.sources.workspace import new_run_folder, shared_root, stored
 
 AS_OF = DEFAULT_AS_OF
 
@@ -111,7 +111,7 @@ def identity_lines(spark: SparkSession, base: str) -> DataFrame:
         )
         df = with_dob(df, c, "dob", "birth", AS_OF).drop("dob")
         parts.append(with_course(df, c))
-    return parts[0].unionByName(parts[1]).withColumn("member", F.struct("course", "upload_id", "line_no"))
+    return parts[0].unionByName(parts[1])
 
 
 def student_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
@@ -120,31 +120,38 @@ def student_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     The line-to-cluster table is written to the shared folder so later
     merges can reuse it; the result is read back from there.
     """
-    lines = identity_lines(spark, base).checkpoint()
-    by_id = lines.where(F.col("pid").isNotNull()).select(
-        "member", F.struct(F.lit("id").alias("kind"), F.col("pid").alias("value")).alias("grp")
+    born = F.concat_ws("|", F.col("birth").cast("string"), "nk")
+    lines = stored(identity_lines(spark, base).select(
+        "course", "upload_id", "line_no", F.coalesce("pid", F.lit("")).alias("pid"),
+        F.when(F.col("nk").isNotNull() & F.col("birth").isNotNull(), born).otherwise("").alias("born"),
+    ), "identity_lines")
+    # Lines with the same id, name and birth date are one member.
+    first = F.min(F.struct("course", "upload_id", "line_no")).alias("rank")
+    members = stored(
+        lines.where("pid != '' or born != ''").groupBy("pid", "born").agg(first, F.count(F.lit(1)).alias("n"))
+        .withColumn("member", F.monotonically_increasing_id()),
+        "identity_members",
     )
-    by_name = lines.where(F.col("nk").isNotNull() & F.col("birth").isNotNull()).select(
-        "member",
-        F.struct(
-            F.lit("name").alias("kind"), F.concat_ws("|", F.col("birth").cast("string"), "nk").alias("value")
-        ).alias("grp"),
-    )
-    labels = connected_components(
-        spark, by_id.unionByName(by_name), lines.select("member", F.col("member").alias("rank"))
-    )
-    out = lines.join(labels, "member").select("course", "upload_id", "line_no", "pid", "label")
+    by_id = members.where("pid != ''").select("member", F.col("pid").cast("bigint").alias("grp"))
+    # Names are numbered by their least member, below zero, where no id is.
+    names = members.where("born != ''").groupBy("born").agg((-1 - F.min("member")).alias("grp"))
+    by_name = members.join(names, "born").select("member", "grp")
+    labels = connected_components(spark, by_id.unionByName(by_name), members.select("member", "rank"))
+    found = stored(members.join(labels, "member").select("pid", "born", "n", "label"), "identity_members")
     # Cluster sizes by aggregation (combined map-side), then joined back:
     # a huge cluster is never gathered into one task.
-    sizes = out.groupBy("label").agg(
-        F.count(F.lit(1)).alias("cluster_lines"), F.countDistinct("pid").alias("cluster_ids")
+    sizes = found.groupBy("label").agg(
+        F.sum("n").alias("cluster_lines"), F.countDistinct(F.nullif("pid", F.lit(""))).alias("cluster_ids")
     )
-    table = out.join(sizes, "label").select(
+    clusters = found.join(sizes, "label").select("pid", "born", "label", "cluster_lines", "cluster_ids")
+    # A line without id, name or birth date has no member and is a cluster of its own.
+    table = lines.join(clusters, ["pid", "born"], "left").select(
         "course", "upload_id", "line_no",
-        F.col("label.course").alias("cluster_course"),
-        F.col("label.upload_id").alias("cluster_upload_id"),
-        F.col("label.line_no").alias("cluster_line_no"),
-        "cluster_lines", "cluster_ids",
+        F.coalesce("label.course", "course").alias("cluster_course"),
+        F.when(F.col("label").isNull(), F.col("upload_id")).otherwise(F.col("label.upload_id")).alias("cluster_upload_id"),
+        F.when(F.col("label").isNull(), F.col("line_no")).otherwise(F.col("label.line_no")).alias("cluster_line_no"),
+        F.coalesce("cluster_lines", F.lit(1)).alias("cluster_lines"),
+        F.coalesce("cluster_ids", F.lit(0)).alias("cluster_ids"),
     )
     path = os.path.join(new_run_folder(spark, "identity_clusters"), "line_clusters")
     table.write.parquet(path)

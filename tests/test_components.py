@@ -32,3 +32,16 @@ def test_groups_join_members_and_others_stay_alone(spark):
 
 def test_no_links(spark):
     assert _label(spark, [], [7]) == {7: 7}
+
+
+def test_rounds_compare_members_and_components_take_the_least_rank(spark, monkeypatch):
+    kinds = set()
+    one_round = components._next_labels
+    monkeypatch.setattr(
+        components, "_next_labels", lambda links, labels: kinds.add(dict(labels.dtypes)["label"]) or one_round(links, labels)
+    )
+    memberships = spark.createDataFrame([(1, 7), (2, 7), (2, 8), (3, 8), (5, 9)], "member bigint, grp bigint")
+    ranks = spark.createDataFrame([(1, "c"), (2, "b"), (3, "a"), (4, "d"), (5, "e")], "member bigint, rank string")
+    found = {r["member"]: r["label"] for r in components.connected_components(spark, memberships, ranks).collect()}
+    assert found == {1: "a", 2: "a", 3: "a", 4: "d", 5: "e"}
+    assert kinds == {"bigint"}
