@@ -354,5 +354,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     kept = docs.select(key.alias("key"), "doc_id").join(groups.distinct(), "key").groupBy("component_id").agg(first.alias("first"))
     copies = groups.select("key").distinct().join(kept.select("first.key"), "key", "left_anti")
     copies = stored(copies, JOB)
-    left = docs.join(copies, key == copies["key"], "left_anti")
-    return left.select(docs.columns).dropDuplicates(["doc_id", "text"])
+    # Only rows that come again are compared with each other; the texts of all others stay where they are.
+    again = groups.groupBy("key").count().where("count > 1").select("key").join(copies, "key", "left_anti")
+    again = stored(again, JOB)
+    gone = copies.unionByName(again)
+    once = docs.join(gone, key == gone["key"], "left_anti")
+    repeated = docs.join(again, key == again["key"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated)

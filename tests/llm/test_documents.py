@@ -98,6 +98,13 @@ def test_drop_near_duplicates_judges_each_text_of_an_id(spark):
     assert Counter(kept) == Counter([(1, "a b c d e f g"), (2, "only this row has these words"), (None, "h i j k l m n")])
 
 
+def test_drop_near_duplicates_leaves_rows_that_come_once_in_place(spark):
+    docs = _documents(spark, [(i, f"text {i} has words of its own {i}") for i in range(20)]).repartition(4, F.col("doc_id") % 7)
+    kept = jaccard_join.drop_near_duplicates(spark, docs, "")
+    places = [sorted(tuple(r) for r in df.select("doc_id", F.spark_partition_id()).collect()) for df in (docs, kept)]
+    assert places[0] == places[1] and len({place for _, place in places[0]}) > 1
+
+
 def _labelled_prose(spark, n):
     """Made up: good texts use one vocabulary, bad ones another."""
     rng = random.Random(3)
